@@ -76,20 +76,34 @@ def order_payment_summary(order_payments: DataFrame) -> DataFrame:
     )
 
 
-def order_facts(orders: DataFrame, accounts: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
-    """The order fact table: one row per order with buyer, timings, line and payment summaries."""
+def order_header(orders: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Orders with their buyer and the derived purchase date and delivery timings.
+
+    This is the part of the order fact table that needs neither lines nor
+    payments; jobs that only read these columns start here so that the line and
+    payment inputs are never scanned.
+    """
     buyer = accounts.select("customer_id", "customer_unique_id", "customer_city", "customer_state")
-    facts = (
+    return (
         orders.join(buyer, "customer_id", "left")
-        .join(order_item_summary(lines), "order_id", "left")
-        .join(order_payment_summary(payments), "order_id", "left")
         .withColumn("order_purchase_date", utc_date("order_purchase_timestamp"))
         .withColumn("delivery_days",
                     whole_days_between("order_purchase_timestamp", "order_delivered_customer_date"))
         .withColumn("delivery_delay_days",
                     whole_days_between("order_estimated_delivery_date", "order_delivered_customer_date"))
-        .withColumn("payment_item_difference", F.col("total_payment_value") - F.col("total_item_value"))
     )
+
+
+def with_payment_summary(header: DataFrame, payments: DataFrame) -> DataFrame:
+    """Add the per-order payment columns (NULL for orders without payments)."""
+    return header.join(order_payment_summary(payments), "order_id", "left")
+
+
+def order_facts(orders: DataFrame, accounts: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
+    """The order fact table: one row per order with buyer, timings, line and payment summaries."""
+    facts = with_payment_summary(
+        order_header(orders, accounts).join(order_item_summary(lines), "order_id", "left"), payments
+    ).withColumn("payment_item_difference", F.col("total_payment_value") - F.col("total_item_value"))
     return facts.select(*ORDER_FACT_COLUMNS)
 
 
@@ -154,6 +168,14 @@ def build_order_facts(raw: RawTables) -> DataFrame:
     return order_facts(raw.shop_orders, raw.buyer_accounts, raw.order_lines, raw.order_payments)
 
 
+def build_order_header(raw: RawTables) -> DataFrame:
+    return order_header(raw.shop_orders, raw.buyer_accounts)
+
+
+def build_orders_with_payments(raw: RawTables) -> DataFrame:
+    return with_payment_summary(build_order_header(raw), raw.order_payments)
+
+
 def build_order_item_facts(raw: RawTables) -> DataFrame:
     return order_item_facts(raw.order_lines, raw.shop_orders, raw.buyer_accounts)
 
