@@ -41,6 +41,20 @@ def duck(sf_dir):
     return con
 
 
+@pytest.fixture(scope="session")
+def data_root() -> str:
+    return DATA_ROOT
+
+
+@pytest.fixture(scope="session")
+def odd_duck():
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in ORACLE_TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{DATA_ROOT}/odd/{name}.parquet')")
+    return con
+
+
 @pytest.fixture()
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "warehouse")
