@@ -2,36 +2,49 @@
 
 The result equals the batch arm summary over everything received so far,
 including its rule that every row of a repeated user is excluded, also when the
-repeat arrives in a later batch.  That needs per-user memory, kept in Spark's
-state store with ``applyInPandasWithState`` keyed by (experiment, user):
-
-* a user's first row adds (+1 user, +conversion) to its arm when it is valid;
-* the user's second row, in any later batch, retracts that contribution;
-* further rows change nothing, so the state per user is three small values.
-
-Each micro-batch therefore emits signed deltas per (experiment, arm), which are
-summed into a snapshot of the arm count table written to ``batch_id=<n>``
-(overwritten on replay, so a batch that is re-run after a failure gives the
-same snapshot).  Progress and state live in the checkpoint, so a restart
-resumes where the last committed batch ended.
+repeat arrives in a later batch.  That needs per-user memory, and it is kept
+by Spark's own streaming aggregation (JVM state store, no Python per key),
+keyed by (experiment, user), with these running values:
+
+* ``rows``: how many rows the user has sent;
+* ``first_row``: variant, outcome and validity of the user's earliest row;
+* ``first_seen``, ``last_seen`` and ``seen_sum``: the earliest, latest and sum
+  of the micro-batch times of the user's rows.  In a streaming query
+  ``current_timestamp()`` is the time of the micro-batch, the same for every
+  row of a batch and restored from the offset log when a batch is replayed.
+
+A user counts (one user, plus a conversion, in the arm of ``first_row``) while
+they have exactly one valid row.  In update mode each micro-batch emits the
+totals of the users it touched, and for each of them the change of their
+contribution is known without any per-user lookup:
+
+* after the batch the user counts when ``rows == 1`` and that row is valid;
+* before the batch the user counted when exactly one of their rows is older
+  than this batch (whose time is ``last_seen``), which holds exactly when
+  ``first_seen < last_seen`` and ``seen_sum == first_seen + (rows - 1) * last_seen``
+  (every row after the first came in this batch), and that row is valid.
+
+The signed changes are summed per (experiment, arm), written for the batch
+(``<table>_deltas/batch_id=<n>``) and added to the previous snapshot of the arm count
+table, written to ``batch_id=<n>``; both are overwritten on replay, so a batch
+re-run after a failure gives the same snapshot.  Batch times must increase
+from batch to batch; should the driver's clock ever step back, the batch fails
+instead of counting wrongly.
 
 Scale: rows with a NULL or blank user can never count and are dropped before
-the state operator, so they never form a hot key.  A hot (experiment, user)
-key reaches the function as an iterator of Arrow batches and only its count and
-first row are kept.  For large state, configure the RocksDB state store
+the state operator, so they never form a hot key; the aggregation is partial
+per partition before its shuffle, so a user repeated many times in one batch
+is reduced on the mappers.  For large state, configure the RocksDB state store
 provider on the session.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from mercata.functions.numeric import safe_div
@@ -45,52 +58,50 @@ DELTA_SCHEMA = StructType([
     StructField("variant", StringType()),
     StructField("d_users", LongType()),
     StructField("d_conversions", LongType()),
-])
-
-# rows: rows seen for the user, capped at 2; variant and conversion of the
-# counted row, NULL when the user contributes nothing.
-STATE_SCHEMA = StructType([
-    StructField("rows", LongType()),
-    StructField("variant", StringType()),
-    StructField("converted", LongType()),
+    StructField("batch_time", LongType()),
 ])
 
 COUNT_COLUMNS = ["experiment_id", "variant", "users", "conversions", "conversion_rate"]
 
 
-def user_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Signed arm-count changes caused by one user's new rows."""
-    rows, variant, converted = state.get if state.exists else (0, None, None)
-    before = (variant, converted) if variant is not None else None
-    first, seen = None, 0
-    for pdf in batches:
-        if first is None and len(pdf):
-            first = pdf.iloc[0]
-        seen += len(pdf)
-    total = min(rows + seen, 2)
-    if total == 1 and rows == 0 and bool(first["row_ok"]):
-        after = (first["variant"], int(first["converted"] == 1.0))
-    elif total == 1:
-        after = before
-    else:
-        after = None
-    state.update((total, after[0] if after else None, after[1] if after else None))
-    changes = []
-    if before != after:
-        if before:
-            changes.append((key[0], before[0], -1, -before[1]))
-        if after:
-            changes.append((key[0], after[0], 1, after[1]))
-    if changes:
-        yield pd.DataFrame(changes, columns=[f.name for f in DELTA_SCHEMA.fields])
-
-
-def arm_deltas(exposures: DataFrame, arm_plans: DataFrame) -> DataFrame:
-    """Streaming deltas of (experiment, arm) users and conversions."""
+def user_totals(exposures: DataFrame, arm_plans: DataFrame) -> DataFrame:
+    """Running totals per (experiment, user) of a stream of exposure rows."""
+    seen_at = F.unix_micros(F.current_timestamp())
     rows = flag_rows(exposures, arm_plans).where("user_ok").select(
-        "experiment_id", "user_id", "variant", "converted", "row_ok")
-    return rows.groupBy("experiment_id", "user_id").applyInPandasWithState(
-        user_deltas, DELTA_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout,
+        "experiment_id", "user_id",
+        F.struct("variant", "converted", "row_ok").alias("row"),
+        seen_at.alias("seen_at"),
+    )
+    return rows.groupBy("experiment_id", "user_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min_by("row", "seen_at").alias("first_row"),
+        F.min("seen_at").alias("first_seen"),
+        F.max("seen_at").alias("last_seen"),
+        F.sum(F.col("seen_at").cast("decimal(20,0)")).alias("seen_sum"),
+    )
+
+
+def _wide(c: Column) -> Column:
+    return c.cast("decimal(38,0)")
+
+
+def arm_deltas(updated: DataFrame) -> DataFrame:
+    """Signed arm-count changes of one micro-batch from the updated user totals."""
+    now = F.col("last_seen")
+    counted_before = (F.col("first_seen") < now) & (
+        _wide(F.col("seen_sum")) == _wide(F.col("first_seen")) + _wide(F.col("rows") - 1) * _wide(now))
+    counts_after = F.col("rows") == 1
+    valid = F.coalesce(F.col("first_row.row_ok"), F.lit(False))
+    change = F.when(valid, counts_after.cast("long") - counted_before.cast("long")).otherwise(F.lit(0))
+    converted = (F.col("first_row.converted") == 1.0).cast("long")
+    per_user = updated.select(
+        "experiment_id", F.col("first_row.variant").alias("variant"),
+        change.alias("d"), F.coalesce(change * converted, F.lit(0)).alias("dc"), now.alias("now"),
+    )
+    return per_user.groupBy("experiment_id", "variant").agg(
+        F.sum("d").cast("long").alias("d_users"),
+        F.sum("dc").cast("long").alias("d_conversions"),
+        F.max("now").alias("batch_time"),
     )
 
 
@@ -130,22 +141,41 @@ def apply_deltas(previous: DataFrame | None, deltas: DataFrame) -> DataFrame:
     )
 
 
+def _check_time(spark: SparkSession, deltas_path: str, batch_id: int, deltas: DataFrame) -> None:
+    """Refuse a batch whose time is not later than the time of every earlier batch."""
+    now = deltas.agg(F.max("batch_time")).first()[0]
+    if now is None or batch_id == 0:
+        return
+    earlier = spark.read.parquet(deltas_path).where(F.col("batch_id") < batch_id)
+    before = earlier.agg(F.max("batch_time")).first()[0]
+    if before is not None and now <= before:
+        raise RuntimeError(f"micro-batch time {now} is not after the earlier batch time {before}")
+
+
 def start_exposure_stream(spark: SparkSession, exposures_path: str, arm_plans: DataFrame, table_path: str,
                           checkpoint_path: str, max_files_per_trigger: int | None = None,
                           available_now: bool = True) -> StreamingQuery:
-    """Start maintaining the arm count snapshots under ``table_path``."""
+    """Start maintaining the arm count snapshots under ``table_path``.
+
+    The per-batch changes are kept beside it, under ``<table_path>_deltas``.
+    """
     reader = spark.readStream.schema(RAW_SCHEMAS["exposures"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    deltas = arm_deltas(reader.parquet(exposures_path), arm_plans)
-
-    def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        counts = apply_deltas(latest_counts(session, table_path, batch_id), batch)
+    totals = user_totals(reader.parquet(exposures_path), arm_plans)
+    deltas_path = f"{table_path}_deltas"
+
+    def write_snapshot(updated: DataFrame, batch_id: int) -> None:
+        session = updated.sparkSession
+        batch_deltas = f"{deltas_path}/batch_id={batch_id}"
+        arm_deltas(updated).write.mode("overwrite").parquet(batch_deltas)
+        deltas = session.read.parquet(batch_deltas)
+        _check_time(session, deltas_path, batch_id, deltas)
+        counts = apply_deltas(latest_counts(session, table_path, batch_id), deltas)
         counts.coalesce(1).write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
 
     writer = (
-        deltas.writeStream.outputMode("update")
+        totals.writeStream.outputMode("update")
         .foreachBatch(write_snapshot)
         .option("checkpointLocation", checkpoint_path)
     )

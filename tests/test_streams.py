@@ -39,6 +39,23 @@ def test_repeat_in_later_batch_retracts_the_user(spark, tmp_path):
     assert got == {("A", 1, 0), ("B", 1, 1)}
 
 
+def test_user_repeated_within_and_across_batches_never_counts(spark, tmp_path):
+    # made-up exposures: u7 twice in batch 1 and again in batch 3, u8 invalid then repeated,
+    # u9 once per batch in all three batches, u10 valid and alone throughout
+    plans = spark.createDataFrame([("e", "A", 0.5), ("e", "B", 0.5)], PLAN_SCHEMA)
+    batches = [
+        [("e", "u7", "A", 1.0), ("e", "u7", "A", 1.0), ("e", "u8", "A", 2.0), ("e", "u9", "B", 1.0)],
+        [("e", "u9", "B", 1.0), ("e", "u8", "A", 1.0), ("e", "u10", "B", 1.0)],
+        [("e", "u7", "A", 1.0), ("e", "u9", "B", 1.0)],
+    ]
+    folder = tmp_path / "in"
+    folder.mkdir()
+    for i, rows in enumerate(batches):
+        _write(spark.createDataFrame(rows, EXPOSURE_SCHEMA), folder / f"part-{i}.parquet")
+    got = {(r.variant, r.users, r.conversions) for r in _run(spark, folder, plans, tmp_path).collect()}
+    assert got == {("B", 1, 1)}
+
+
 @pytest.mark.parametrize("restart_after", [1, 3])
 def test_stream_equals_batch_after_restart(spark, data_root, tmp_path, restart_after):
     source = f"{data_root}/odd"
