@@ -8,10 +8,12 @@ failed job simply writes another version.
 
 Scale notes:
 * ``raw_tables_load`` reads every file's schema before writing anything; row
-  counts come from the written Parquet footers, not from a second scan.
+  counts are observed while writing (``DataFrame.observe``), not by a second
+  scan.
 * ``warehouse_build`` writes the order facts, activity and cohorts once and
   reads them back, so each mart starts from a short lineage instead of
-  recomputing the joins of the raw tables.
+  recomputing the joins of the raw tables; the row counts of its report are
+  observed during the writes.
 * ``merge_new_orders`` is an anti-join of the target on the new order ids plus
   a union: one shuffle on ``order_id`` (AQE broadcasts the new side when it is
   small), never a full rewrite through one task.
@@ -20,8 +22,9 @@ Scale notes:
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -51,6 +54,11 @@ BUILD_REPORT_SCHEMA = StructType([
 ])
 
 
+def row_count(table: str) -> Observation:
+    """An observation that collects the number of rows a write of ``table`` wrote."""
+    return Observation(f"{table}-rows-{uuid.uuid4().hex}")
+
+
 def raw_tables_load(raw: RawTables, root: str) -> DataFrame:
     """Replace each raw marketplace table under ``root`` with the rows read, unchanged.
 
@@ -60,8 +68,9 @@ def raw_tables_load(raw: RawTables, root: str) -> DataFrame:
     frames = {name: raw[name] for name in MARKETPLACE_TABLES}
     counts = []
     for name, df in frames.items():
-        written = write_table(df, root, name)
-        counts.append((name, written.count()))
+        rows = row_count(name)
+        write_table(df.observe(rows, F.count(F.lit(1)).alias("rows")), root, name)
+        counts.append((name, rows.get["rows"]))
     return raw.spark.createDataFrame(counts, LOAD_REPORT_SCHEMA)
 
 
@@ -75,9 +84,11 @@ def warehouse_build(raw: RawTables, root: str, cutoff=cohorts.DEFAULT_CUTOFF) ->
     """
     spark = raw.spark
     written: dict[str, str] = {}
+    counted: dict[str, Observation] = {}
 
     def stage(name: str, df: DataFrame) -> DataFrame:
-        path = write_version(df, root, name)
+        counted[name] = row_count(name)
+        path = write_version(df.observe(counted[name], F.count(F.lit(1)).alias("rows")), root, name)
         written[name] = path
         return spark.read.parquet(path)
 
@@ -95,13 +106,15 @@ def warehouse_build(raw: RawTables, root: str, cutoff=cohorts.DEFAULT_CUTOFF) ->
     behavior = stage("repeat_behavior", cohorts.repeat_behavior(activity, cutoff))
 
     checks = raw_table_checks(raw).unionByName(mart_report(retention, behavior, person_cohorts, facts, cutoff))
-    checks_path = write_version(checks, root, "quality_checks")
+    counted["quality_checks"] = row_count("quality_checks")
+    checks_path = write_version(checks.observe(counted["quality_checks"], F.count(F.lit(1)).alias("rows")),
+                                root, "quality_checks")
     passed = spark.read.parquet(checks_path).where(~F.col("passed")).isEmpty()
     if passed:
         for name, path in written.items():
             publish(spark, root, name, path)
     publish(spark, root, "quality_checks", checks_path)
-    rows = [(name, spark.read.parquet(path).count(), path, passed or name == "quality_checks")
+    rows = [(name, counted[name].get["rows"], path, passed or name == "quality_checks")
             for name, path in {**written, "quality_checks": checks_path}.items()]
     return spark.createDataFrame(rows, BUILD_REPORT_SCHEMA)
 
