@@ -16,6 +16,7 @@ per experiment) are reduced map-side by partial aggregation.
 from __future__ import annotations
 
 import zlib
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,7 @@ from mercata.functions.stats import chi2_sf, normal_cdf, normal_quantile, two_si
 from mercata.functions.text import has_text
 from mercata.sources.export import export_csv
 from mercata.sources.raw import RawTables
+from mercata.session import cut_lineage
 from mercata.sources.tables import output_root, write_version
 
 ALPHA = 0.05
@@ -96,14 +98,32 @@ def clean_rows(groups: DataFrame) -> DataFrame:
     return groups.where("clean").select("experiment_id", "user_id", "variant", "converted")
 
 
-def exposure_summary(groups: DataFrame) -> DataFrame:
-    """Per experiment: total, bad, repeated-user and clean rows, and whether both A and B have clean rows."""
-    summary = groups.groupBy("experiment_id").agg(
+def arm_stats(groups: DataFrame) -> DataFrame:
+    """Per experiment and arm (the variant of each user's single row): row totals and clean counts.
+
+    The validation summary and the arm summary are both small derivations of
+    these rows, so the exposures are reduced once for all experiment statistics.
+    ``variant`` may be any value written, including NULL; only clean users count.
+    """
+    clean = F.col("clean")
+    return groups.groupBy("experiment_id", "variant").agg(
         F.sum("n").alias("total_rows"),
         F.sum("bad").alias("bad_rows"),
         F.sum(F.when(F.col("repeated"), F.col("n")).otherwise(0)).alias("duplicate_user_rows"),
-        F.max(F.col("clean") & (F.col("variant") == "A")).alias("has_a"),
-        F.max(F.col("clean") & (F.col("variant") == "B")).alias("has_b"),
+        F.count_if(clean).alias("users"),
+        F.count_if(clean & (F.col("converted") == 1.0)).alias("conversions"),
+    )
+
+
+def summary_of(stats: DataFrame) -> DataFrame:
+    """Per experiment: total, bad, repeated-user and clean rows, and whether both A and B have clean rows."""
+    has_clean = F.col("users") > 0
+    summary = stats.groupBy("experiment_id").agg(
+        F.sum("total_rows").alias("total_rows"),
+        F.sum("bad_rows").alias("bad_rows"),
+        F.sum("duplicate_user_rows").alias("duplicate_user_rows"),
+        F.max(has_clean & (F.col("variant") == "A")).alias("has_a"),
+        F.max(has_clean & (F.col("variant") == "B")).alias("has_b"),
     )
     return summary.select(
         "experiment_id",
@@ -115,6 +135,19 @@ def exposure_summary(groups: DataFrame) -> DataFrame:
     )
 
 
+def arms_of(stats: DataFrame) -> DataFrame:
+    """Users, conversions and rate per experiment and arm with clean rows."""
+    return stats.where(F.col("users") > 0).select(
+        "experiment_id", "variant", "users", "conversions",
+        safe_div("conversions", "users").alias("conversion_rate"),
+    )
+
+
+def exposure_summary(groups: DataFrame) -> DataFrame:
+    """Per experiment: total, bad, repeated-user and clean rows, and whether both A and B have clean rows."""
+    return summary_of(arm_stats(groups))
+
+
 def quarantine_rows(flagged: DataFrame, groups: DataFrame) -> DataFrame:
     """Bad exposure rows with the first rule they break.
 
@@ -139,12 +172,7 @@ def quarantine_rows(flagged: DataFrame, groups: DataFrame) -> DataFrame:
 
 def arm_summary(groups: DataFrame) -> DataFrame:
     """Users, conversions and rate per experiment and arm over clean rows."""
-    return (
-        clean_rows(groups)
-        .groupBy("experiment_id", "variant")
-        .agg(F.count(F.lit(1)).alias("users"), F.count_if(F.col("converted") == 1.0).alias("conversions"))
-        .withColumn("conversion_rate", safe_div("conversions", "users"))
-    )
+    return arms_of(arm_stats(groups))
 
 
 # --- B versus A ------------------------------------------------------------------------------
@@ -489,16 +517,38 @@ def aa_calibration(groups: DataFrame, replicates: int = 1000, alpha: float = ALP
 
 
 class ExperimentInputs:
-    """Lazily built shared frames of one raw folder."""
+    """Shared frames of one raw folder, built on first use.
+
+    The per-arm statistics are materialised once in the session's checkpoint
+    folder, so a job that reports several statistics (tests, sample ratio,
+    projections, flags) reads the exposures once instead of once per branch of
+    its plan.
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.raw = RawTables(spark, base_dir)
         self.flagged = flag_rows(self.raw.exposures, self.raw.arm_plans)
         self.groups = user_groups(self.flagged)
-        self.summary = exposure_summary(self.groups)
-        self.arms = arm_summary(self.groups)
-        self.counts = two_arm_counts(self.arms, self.summary)
-        self.test = conversion_uplift_test(self.counts)
+
+    @cached_property
+    def stats(self) -> DataFrame:
+        return cut_lineage(arm_stats(self.groups))
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        return summary_of(self.stats)
+
+    @cached_property
+    def arms(self) -> DataFrame:
+        return arms_of(self.stats)
+
+    @cached_property
+    def counts(self) -> DataFrame:
+        return two_arm_counts(self.arms, self.summary)
+
+    @cached_property
+    def test(self) -> DataFrame:
+        return conversion_uplift_test(self.counts)
 
 
 def run_exposure_validation(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
