@@ -90,20 +90,27 @@ def cohort_retention(activity: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Dense cohort x month grid to the cutoff with size, retained persons and rate.
 
     Refuses a cutoff that is not a month end before anything is planned.
+
+    Every member is active in their cohort month, so a cohort's size is its
+    retained count at age 0: sizes and retained counts come from one
+    aggregation of the activity (one scan, one shuffle), not two.
     """
     cutoff = parse_month_end(cutoff)
     cutoff_month = cutoff.replace(day=1)
     tagged = with_cohort(activity).where(F.col("cohort_month") <= F.lit(cutoff))
-    sizes = (
-        tagged.where(F.col("activity_month") == F.col("cohort_month"))
-        .groupBy("cohort_month")
-        .agg(F.count(F.lit(1)).alias("cohort_size"))
-    )
     retained = (
         tagged.where(F.col("activity_month") <= F.lit(cutoff))
         .groupBy("cohort_month", "activity_month")
         .agg(F.count(F.lit(1)).alias("retained_customers"))
     )
+    # The size is spread over the cohort's (few, aggregated) rows by a window, so
+    # the age-0 filter stays above the aggregation and both uses share its exchange.
+    at_start = F.when(F.col("activity_month") == F.col("cohort_month"), F.col("retained_customers"))
+    sizes = (
+        retained.withColumn("cohort_size", F.max(at_start).over(Window.partitionBy("cohort_month")))
+        .where(F.col("activity_month") == F.col("cohort_month"))
+        .select("cohort_month", "cohort_size")
+    )
     grid = sizes.select(
         "cohort_month",
         "cohort_size",

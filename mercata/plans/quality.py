@@ -27,6 +27,7 @@ from mercata.functions.dates import followup_complete, month_diff, month_start,
 from mercata.plans import cohorts
 from mercata.plans.experiments import ExperimentInputs, quarantine_rows
 from mercata.plans.facts import build_order_header
+from mercata.session import cut_lineage
 from mercata.sources.raw import RawTables
 
 REPORT_COLUMNS = ["check", "table_name", "column_name", "violations", "passed"]
@@ -271,12 +272,17 @@ def mart_invariant_checks(retention: DataFrame, behavior: DataFrame,
 
 
 class MartChecks:
-    """The marts a check run needs, built once from a raw folder."""
+    """The marts a check run needs, built once from a raw folder.
+
+    The order header (orders joined to their buyers) and the monthly activity
+    are materialised in the session's checkpoint folder: every mart and check
+    below reads them, so the raw join runs once instead of once per branch.
+    """
 
     def __init__(self, raw: RawTables, cutoff=cohorts.DEFAULT_CUTOFF):
         self.cutoff = parse_month_end(cutoff)
-        self.header = build_order_header(raw)
-        self.activity = cohorts.customer_monthly_activity(self.header)
+        self.header = cut_lineage(build_order_header(raw))
+        self.activity = cut_lineage(cohorts.customer_monthly_activity(self.header))
         self.cohorts = cohorts.customer_cohorts(self.activity)
         self.retention = cohorts.cohort_retention(self.activity, self.cutoff)
         self.behavior = cohorts.repeat_behavior(self.activity, self.cutoff)
