@@ -53,7 +53,8 @@ def flag_rows(exposures: DataFrame, arm_plans: DataFrame) -> DataFrame:
     """Exposure rows with ``user_ok`` (non-blank user) and ``row_ok`` (row valid on its own).
 
     Valid arms are the plan's variants, or 'A' and 'B' for an experiment without
-    a plan, compared exactly; outcomes must be exactly 0 or 1.
+    a plan, compared exactly; outcomes must be exactly 0 or 1.  ``arm`` is the
+    variant's position in that list (1-based, 0 when it is not a valid arm).
     """
     arms = F.coalesce(F.col("planned_arms"), F.array(F.lit("A"), F.lit("B")))
     user_ok = has_text("user_id")
@@ -67,26 +68,33 @@ def flag_rows(exposures: DataFrame, arm_plans: DataFrame) -> DataFrame:
     return (
         exposures.join(valid_arms(arm_plans), "experiment_id", "left")
         .select("experiment_id", "user_id", "variant", "converted",
-                user_ok.alias("user_ok"), row_ok.alias("row_ok"))
+                user_ok.alias("user_ok"), row_ok.alias("row_ok"),
+                F.array_position(arms, F.col("variant")).alias("arm"))
     )
 
 
-def user_groups(flagged: DataFrame) -> DataFrame:
+def user_groups(flagged: DataFrame, arm_plans: DataFrame) -> DataFrame:
     """One row per (experiment, user id): row count, invalid rows and the single row's values.
 
     A non-blank user on more than one row is a repeated user and every one of
-    their rows is bad.  For a user with one row, ``max`` returns that row.
+    their rows is bad.  For a user with one row, ``max`` returns that row.  The
+    variant is aggregated as its position in the experiment's arm list, so all
+    aggregate values are fixed-width and Spark hashes instead of sorting the
+    exposures; the name is looked up afterwards from the (per experiment, small)
+    arm lists.  ``variant`` is NULL for a user whose row has no valid arm.
     """
     groups = flagged.groupBy("experiment_id", "user_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(~F.col("row_ok")).alias("n_invalid"),
         F.max("user_ok").alias("user_ok"),
-        F.max("variant").alias("variant"),
+        F.max("arm").alias("arm"),
         F.max("converted").alias("converted"),
     )
+    arms = F.coalesce(F.col("planned_arms"), F.array(F.lit("A"), F.lit("B")))
+    variant = F.when(F.col("arm") > 0, F.element_at(arms, F.col("arm").cast("int")))
     repeated = F.col("user_ok") & (F.col("n") > 1)
-    return groups.select(
-        "experiment_id", "user_id", "n", "variant", "converted",
+    return groups.join(valid_arms(arm_plans), "experiment_id", "left").select(
+        "experiment_id", "user_id", "n", variant.alias("variant"), "converted",
         repeated.alias("repeated"),
         F.when(repeated, F.col("n")).otherwise(F.col("n_invalid")).alias("bad"),
         (~repeated & (F.col("n_invalid") == 0)).alias("clean"),
@@ -528,7 +536,7 @@ class ExperimentInputs:
     def __init__(self, spark: SparkSession, base_dir: str):
         self.raw = RawTables(spark, base_dir)
         self.flagged = flag_rows(self.raw.exposures, self.raw.arm_plans)
-        self.groups = user_groups(self.flagged)
+        self.groups = user_groups(self.flagged, self.raw.arm_plans)
 
     @cached_property
     def stats(self) -> DataFrame:

@@ -37,7 +37,8 @@ def _plans(spark, rows=()):
 
 
 def _test_rows(spark, arms, plans=()):
-    groups = X.user_groups(X.flag_rows(_exposures(spark, arms), _plans(spark, plans)))
+    plan_rows = _plans(spark, plans)
+    groups = X.user_groups(X.flag_rows(_exposures(spark, arms), plan_rows), plan_rows)
     counts = X.two_arm_counts(X.arm_summary(groups), X.exposure_summary(groups))
     return {r.experiment_id: r for r in X.conversion_uplift_test(counts).collect()}
 
@@ -100,7 +101,7 @@ def test_bad_rows_and_repeated_users(spark):
     exposures = spark.createDataFrame(rows, "experiment_id string, user_id string, variant string, converted double")
     plans = _plans(spark, [("p", "A", 0.5), ("p", "C", 0.5)])
     flagged = X.flag_rows(exposures, plans)
-    groups = X.user_groups(flagged)
+    groups = X.user_groups(flagged, plans)
     summary = {r.experiment_id: r for r in X.exposure_summary(groups).collect()}
     e = summary["e"]
     assert (e.total_rows, e.bad_rows, e.duplicate_user_rows, e.clean_rows) == (17, 15, 2, 2)
@@ -122,11 +123,11 @@ def test_chi_square_tail_closed_forms():
 
 
 def test_srm_flags_imbalance(spark):
+    plans = _plans(spark, [("s", "A", 0.5), ("s", "B", 0.5), ("t", "A", 0.5), ("t", "B", 0.5)])
     groups = X.user_groups(X.flag_rows(
         _exposures(spark, [("s", "A", 650, 10), ("s", "B", 350, 10), ("t", "A", 500, 5), ("t", "B", 500, 5)]),
-        _plans(spark, [("s", "A", 0.5), ("s", "B", 0.5), ("t", "A", 0.5), ("t", "B", 0.5)])))
-    srm = X.sample_ratio_check(X.exposure_summary(groups), X.arm_summary(groups),
-                               _plans(spark, [("s", "A", 0.5), ("s", "B", 0.5), ("t", "A", 0.5), ("t", "B", 0.5)]))
+        plans), plans)
+    srm = X.sample_ratio_check(X.exposure_summary(groups), X.arm_summary(groups), plans)
     rows = {r.experiment_id: r for r in srm.collect()}
     assert rows["s"].chi_square == pytest.approx(90.0) and rows["s"].srm_flag is True
     assert rows["t"].chi_square == pytest.approx(0.0) and rows["t"].p_value == pytest.approx(1.0)
@@ -137,7 +138,7 @@ def test_srm_invalid_plans(spark):
     plans = _plans(spark, [("pct", "A", 50.0), ("pct", "B", 50.0), ("short", "A", 0.5), ("short", "B", 0.4),
                            ("nul", "A", None), ("nul", "B", 0.5)])
     groups = X.user_groups(X.flag_rows(
-        _exposures(spark, [("pct", "A", 10, 1), ("none", "A", 10, 1)]), plans))
+        _exposures(spark, [("pct", "A", 10, 1), ("none", "A", 10, 1)]), plans), plans)
     srm = {r.experiment_id: r for r in X.sample_ratio_check(X.exposure_summary(groups), X.arm_summary(groups),
                                                              plans).collect()}
     assert {k: v.status for k, v in srm.items()} == {
