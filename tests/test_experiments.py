@@ -216,3 +216,10 @@ def test_aa_calibration_is_calibrated_and_matches_brute_force(spark, sf_dir):
     sd = per.select((100 * (F.col("cb") / F.col("nb") - F.col("ca") / F.col("na"))).alias("u")).agg(
         F.stddev_samp("u")).collect()[0][0]
     assert sd == pytest.approx(got[0].sd_uplift_pp, rel=0.25)
+
+
+def test_report_reads_checkpointed_statistics_not_the_exposures(spark, sf_dir):
+    x = X.ExperimentInputs(spark, sf_dir)
+    plan = X.experiment_report(x)._jdf.queryExecution().executedPlan().toString()
+    assert "guardrail_readings.parquet" in plan
+    assert "exposures.parquet" not in plan
