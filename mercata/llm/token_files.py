@@ -142,7 +142,7 @@ def _find(ids: np.ndarray, index: dict) -> tuple[np.ndarray, np.ndarray]:
     padded = np.concatenate([bits, np.zeros(_BLOCK // 8, np.uint8)])
     inside = np.unpackbits(padded[(block * (_BLOCK // 8))[:, None] + np.arange(_BLOCK // 8)], axis=1) \
         if len(spots) else np.zeros((0, _BLOCK), np.uint8)
-    rank = (inside * (np.arange(_BLOCK) < (spots % _BLOCK)[:, None])).sum(1)
+    rank = (inside * (np.arange(_BLOCK) < (spots % _BLOCK)[:, None])).sum(1, dtype=np.int64)
     ranks = np.frombuffer(index["ranks"], "<u4")
     return (ranks[block] if len(ranks) else np.zeros(len(spots), int)) + rank, found
 
