@@ -5,8 +5,8 @@ Every statistic is computed for many experiments at once.  Raw exposure rows
 are touched by exactly one aggregation, keyed by (experiment, user), that both
 detects repeated users and reduces the rows; everything after it works on one
 row per experiment and arm, where the closed-form statistics are column
-expressions.  The only Python code (normal and chi-square tails, binomial
-draws) runs on those per-experiment rows.
+expressions.  Python code computes normal and chi-square tails on those rows,
+and assigns users to arms for the A/A calibration.
 
 Skew: one experiment may hold a large share of all rows.  The (experiment,
 user) key spreads it over all partitions, and NULL or blank user ids (one group
@@ -15,14 +15,13 @@ per experiment) are reduced map-side by partial aggregation.
 
 from __future__ import annotations
 
-import zlib
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from mercata.functions.numeric import safe_div
 from mercata.functions.stats import chi2_sf, normal_cdf, normal_quantile, two_sided_p_value
@@ -30,7 +29,7 @@ from mercata.functions.text import has_text
 from mercata.sources.export import export_csv
 from mercata.sources.raw import RawTables
 from mercata.session import cut_lineage
-from mercata.sources.tables import output_root, write_version
+from mercata.sources.tables import output_root, write_table
 
 ALPHA = 0.05
 SRM_THRESHOLD = 0.001
@@ -45,8 +44,8 @@ def _col(c) -> Column:
 
 
 def valid_arms(arm_plans: DataFrame) -> DataFrame:
-    """Planned arm names per experiment (a handful per experiment)."""
-    return arm_plans.groupBy("experiment_id").agg(F.collect_set("variant").alias("planned_arms"))
+    """Planned arm names per experiment (a handful per experiment), sorted so that positions are stable."""
+    return arm_plans.groupBy("experiment_id").agg(F.array_sort(F.collect_set("variant")).alias("planned_arms"))
 
 
 def flag_rows(exposures: DataFrame, arm_plans: DataFrame) -> DataFrame:
@@ -161,10 +160,12 @@ def quarantine_rows(flagged: DataFrame, groups: DataFrame) -> DataFrame:
 
     Repeated users are found by the aggregate and joined back on (experiment,
     user); AQE broadcasts that list when it is small and splits a hot key's
-    partition otherwise.
+    partition otherwise.  Rows without a user can't repeat one and skip the join.
     """
     repeated = groups.where("repeated").select("experiment_id", "user_id", F.lit(True).alias("is_repeat"))
-    rows = flagged.join(repeated, ["experiment_id", "user_id"], "left")
+    named = flagged.where("user_ok").join(repeated, ["experiment_id", "user_id"], "left")
+    unnamed = flagged.where("not user_ok").withColumn("is_repeat", F.lit(None).cast("boolean"))
+    rows = named.unionByName(unnamed)
     reason = (
         F.when(F.col("user_id").isNull() | F.col("variant").isNull() | F.col("converted").isNull(),
                F.lit("null_field"))
@@ -285,7 +286,7 @@ def sample_ratio_check(exposure_summary_df: DataFrame, arms: DataFrame, arm_plan
         .groupBy("experiment_id")
         .agg(
             F.max("total").cast("long").alias("total_users"),
-            F.sum((F.col("observed") - F.col("expected")) ** 2 / F.col("expected")).alias("chi_square"),
+            F.sum(safe_div((F.col("observed") - F.col("expected")) ** 2, "expected")).alias("chi_square"),
             (F.count(F.lit(1)) - 1).cast("int").alias("degrees_of_freedom"),
             F.max(F.col("expected") < 5).alias("low_expected_warning"),
         )
@@ -460,52 +461,68 @@ def achieved_power(test: DataFrame, lift: float = 0.02, alpha: float = ALPHA) ->
 
 # --- A/A calibration -------------------------------------------------------------------------
 
-_DRAW_SCHEMA = StructType([StructField("treatment_users", LongType()), StructField("treatment_conversions", LongType())])
-
-
-def _seed(experiment_id: str, replicate: int, salt: int) -> int:
-    return (zlib.crc32(f"{experiment_id}\x1f{replicate}\x1f{salt}".encode()) << 20) ^ replicate
-
-
-@F.pandas_udf(_DRAW_SCHEMA)
-def _binomial_halves(experiment_id: pd.Series, replicate: pd.Series, users: pd.Series,
-                     conversions: pd.Series, salt: pd.Series) -> pd.DataFrame:
-    treated_users, treated_conv = [], []
-    for e, r, n, c, s in zip(experiment_id, replicate, users, conversions, salt):
-        rng = np.random.Generator(np.random.PCG64(_seed(e, int(r), int(s))))
-        treated_conv.append(int(rng.binomial(int(c), 0.5)))
-        treated_users.append(treated_conv[-1] + int(rng.binomial(int(n - c), 0.5)))
-    return pd.DataFrame({"treatment_users": treated_users, "treatment_conversions": treated_conv})
+_ASSIGNED = "experiment_id string, users long, conversions long, users_b array<long>, conversions_b array<long>"
+_USERS_AT_ONCE = 4096
+
+
+def _random_bits(user_hashes: np.ndarray, replicates: int) -> np.ndarray:
+    """One fair bit per user and replicate; each 64-bit hash serves 64 replicates."""
+    blocks = np.arange(1, -(-replicates // 64) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    bits = user_hashes[:, None] + blocks
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        bits = (bits ^ (bits >> np.uint64(shift))) * np.uint64(factor)
+    bits ^= bits >> np.uint64(31)
+    return np.unpackbits(bits.view(np.uint8), axis=1)[:, :replicates]
+
+
+def _assign(batches: Iterator[pa.RecordBatch], replicates: int) -> Iterator[pa.RecordBatch]:
+    """Assign every user of a batch in every replicate; sum per experiment."""
+    for batch in batches:
+        names = batch.column("experiment_id").dictionary_encode()
+        codes = names.indices.to_numpy()
+        hashes = batch.column("user_hash").to_numpy().view(np.uint64)
+        converted = batch.column("converted").to_numpy() == 1.0
+        rows = []
+        for code in np.unique(codes).tolist():
+            members = np.flatnonzero(codes == code)
+            users_b, conversions_b = np.zeros((2, replicates), np.int64)
+            for start in range(0, len(members), _USERS_AT_ONCE):
+                part = members[start:start + _USERS_AT_ONCE]
+                in_b = _random_bits(hashes[part], replicates)
+                users_b += in_b.sum(0, dtype=np.int64)
+                conversions_b += in_b[converted[part]].sum(0, dtype=np.int64)
+            rows.append({"experiment_id": names.dictionary[code].as_py(), "users": len(members),
+                         "conversions": int(converted[members].sum()), "users_b": users_b,
+                         "conversions_b": conversions_b})
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
 
 
 def aa_calibration(groups: DataFrame, replicates: int = 1000, alpha: float = ALPHA, seed: int = 0) -> DataFrame:
     """Re-randomise each experiment's clean users into two equal-chance arms R times.
 
-    Every clean user is assigned independently with probability 1/2 and keeps
-    their outcome.  Users are exchangeable within an outcome class, so the
-    number of converters landing in arm B is exactly Binomial(C, 1/2) and of
-    non-converters Binomial(N - C, 1/2), independently; drawing those two counts
-    per replicate gives the same joint distribution of (nA, cA, nB, cB) as
-    assigning users one by one, at a cost of R rows per experiment instead of
-    N x R.  The per-user pass over the table is the clean-row count below.
+    Every clean user is assigned in every replicate by a bit of a hash of
+    experiment, user and seed, and keeps their outcome.  The arms are summed where
+    the users are, so only sums per experiment and replicate are shuffled.
     """
     if replicates < 1:
         raise ValueError("replicates must be positive")
     z_crit = normal_quantile(1 - alpha / 2)
-    per_experiment = clean_rows(groups).groupBy("experiment_id").agg(
-        F.count(F.lit(1)).alias("users"), F.count_if(F.col("converted") == 1.0).alias("conversions"))
-    reps = (
-        per_experiment.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate"))
-        .repartition("experiment_id", "replicate")
-    )
-    drawn = reps.withColumn("draw", _binomial_halves(
-        "experiment_id", "replicate", "users", "conversions", F.lit(seed)))
-    n_b, c_b = F.col("draw.treatment_users"), F.col("draw.treatment_conversions")
+    users = clean_rows(groups).select(
+        "experiment_id", F.xxhash64(F.lit(seed), "experiment_id", "user_id").alias("user_hash"), "converted")
+    assigned = users.mapInArrow(lambda batches: _assign(batches, replicates), _ASSIGNED)
+    drawn = assigned.select(
+        "experiment_id", "users", "conversions",
+        F.posexplode(F.arrays_zip("users_b", "conversions_b")).alias("replicate", "b"),
+    ).groupBy("experiment_id", "replicate").agg(
+        F.sum("users").alias("users"), F.sum("conversions").alias("conversions"),
+        F.sum("b.users_b").alias("treatment_users"), F.sum("b.conversions_b").alias("treatment_conversions"))
+    n_b, c_b = F.col("treatment_users"), F.col("treatment_conversions")
     n_a, c_a = F.col("users") - n_b, F.col("conversions") - c_b
     pooled = F.col("conversions") / F.col("users")
     defined = (n_a > 0) & (n_b > 0) & (pooled > 0) & (pooled < 1)
-    diff = c_b / n_b - c_a / n_a
-    z = diff / F.sqrt(pooled * (1 - pooled) * (1 / n_a + 1 / n_b))
+    diff = safe_div(c_b, n_b) - safe_div(c_a, n_a)
+    z = safe_div(diff, F.sqrt(pooled * (1 - pooled) * (safe_div(F.lit(1), n_a) + safe_div(F.lit(1), n_b))))
     per_rep = drawn.select(
         "experiment_id",
         defined.alias("defined"),
@@ -563,7 +580,7 @@ def run_exposure_validation(spark: SparkSession, base_dir: str, out_dir: str | N
     """Validation summary per experiment; bad rows are written to a quarantine table."""
     x = ExperimentInputs(spark, base_dir)
     root = output_root(spark, out_dir)
-    write_version(quarantine_rows(x.flagged, x.groups), root, "exposure_quarantine")
+    write_table(quarantine_rows(x.flagged, x.groups), root, "exposure_quarantine")
     return x.summary
 
 
