@@ -11,20 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from mercata.sources.tables import new_version_path
+from mercata.sources.tables import new_version_path, publish
+
+#: Quotes are doubled inside quoted values, and white space belongs to the value.
+_EXACT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def export_csv(df: DataFrame, root: str, name: str, key: list[str]) -> str:
-    """Write ``df`` as header-first CSV under a new version folder of ``name``; return the path."""
+    """Write ``df`` as header-first CSV, publish it as the current version of ``name`` and return its path."""
     path = new_version_path(root, name)
     (
         df.orderBy(*key)
         .write.mode("errorifexists")
-        .option("header", True)
+        .options(**_EXACT)
         .option("nullValue", "")
         .option("emptyValue", '""')
         .csv(path)
     )
+    publish(df.sparkSession, root, name, path)
     return path
 
 
@@ -32,8 +36,10 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     """Read a reporting CSV with its declared types; empty fields become NULL."""
     return (
         spark.read.schema(schema)
-        .option("header", True)
-        .option("nullValue", "")
+        .options(**_EXACT)
+        .option("multiLine", True)
+        # the reader's own mark for an empty field, so that a quoted empty string differs from it
+        .option("nullValue", "\u0001")
         .option("emptyValue", "")
         .csv(path)
     )
