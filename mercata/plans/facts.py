@@ -37,8 +37,8 @@ ITEM_FACT_COLUMNS = [
 
 
 def distinct_by_order(rows: DataFrame) -> DataFrame:
-    """Drop exact repeated rows (partial de-duplication runs on the mappers)."""
-    return rows.dropDuplicates()
+    """Drop exact repeated rows, partitioned by order so that summaries need no further shuffle."""
+    return rows.repartition("order_id").dropDuplicates()
 
 
 def order_item_summary(order_lines: DataFrame) -> DataFrame:
@@ -46,8 +46,8 @@ def order_item_summary(order_lines: DataFrame) -> DataFrame:
     lines = distinct_by_order(order_lines)
     return lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("item_count"),
-        F.countDistinct("product_id").alias("distinct_product_count"),
-        F.countDistinct("seller_id").alias("distinct_seller_count"),
+        F.size(F.collect_set("product_id")).cast("long").alias("distinct_product_count"),
+        F.size(F.collect_set("seller_id")).cast("long").alias("distinct_seller_count"),
         F.sum("price").alias("merchandise_value"),
         F.sum("freight_value").alias("freight_value"),
         F.sum(F.col("price") + F.col("freight_value")).alias("total_item_value"),
@@ -71,7 +71,7 @@ def order_payment_summary(order_payments: DataFrame) -> DataFrame:
         F.sum("payment_value").alias("total_payment_value"),
         F.count(F.lit(1)).alias("payment_record_count"),
         F.max("payment_installments").alias("max_payment_installments"),
-        F.countDistinct("payment_type").alias("payment_type_count"),
+        F.size(F.collect_set("payment_type")).cast("long").alias("payment_type_count"),
         largest["payment_type"].alias("primary_payment_type"),
     )
 
