@@ -331,7 +331,11 @@ def _behavior(spark, base_dir, cutoff=DEFAULT_CUTOFF):
 
 
 def run_retention_matrix(spark: SparkSession, base_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
-    return retention_matrix(_retention(spark, base_dir, cutoff))
+    retention = _retention(spark, base_dir, cutoff)
+    if parse_date(cutoff) <= DEFAULT_CUTOFF:
+        return retention_matrix(retention)
+    oldest = retention.agg(F.max("months_since_first_purchase")).first()[0] or 0
+    return retention_matrix(retention, max(MATRIX_AGES, oldest + 1))
 
 
 def run_retention_bands(spark: SparkSession, base_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
