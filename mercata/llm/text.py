@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercata.sources.tables import output_root
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
+#: What a row counts for besides its text, so that a chunk of short texts stays small too.
+ROW_BYTES = 512
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
@@ -47,7 +49,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2^64, ``2**bits`` of each."""
     def series(base: int) -> np.ndarray:
@@ -83,7 +85,7 @@ class Words:
     def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hash of each byte span; equal bytes give equal hashes wherever they lie."""
         size = len(self.data)
-        power, inverse = _powers(max(21, int(size).bit_length()))
+        power, inverse = _powers(max(21, int(size - 1).bit_length()))
         total = np.zeros(size + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[self.data] * power[:size], out=total[1:])
         return mix((total[ends] - total[starts]) * inverse[starts])
@@ -157,11 +159,11 @@ def per_document(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text",
            max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a chunk's texts take about ``max_bytes``; a document stays whole."""
+    """Cut batches so that a chunk takes about ``max_bytes``; a document stays whole."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False) + ROW_BYTES
         number = (np.cumsum(sizes, dtype=np.int64) - sizes) // max_bytes
         cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
