@@ -35,8 +35,8 @@ _LEVELS = {0: "day", 1: "month", 3: "quarter", 7: "year", 15: "total"}
 def drill_rollup(rows: DataFrame, date_col: str, *aggregates: Column) -> DataFrame:
     """Aggregates along year > quarter > month > day with subtotals at each level.
 
-    ``rollup`` expands each row once per level before the partial aggregate, so
-    the shuffle carries at most (levels x distinct days) rows per partition.
+    ``rollup`` copies each row once per level, so pass rows that are already
+    summed per day and aggregates that add those sums up.
     """
     d = F.col(date_col)
     grouped = rows.select(

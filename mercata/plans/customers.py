@@ -58,6 +58,39 @@ def customer_type_summary(metrics: DataFrame) -> DataFrame:
     )
 
 
+def customer_address_history(orders: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each person's addresses as periods from one order to the next order with another address.
+
+    Of orders placed at the same moment the one with the greatest id counts.  Orders
+    that repeat the address of the one before are dropped within each month first, so
+    a person with very many orders is spread over tasks and few rows meet at the end.
+    """
+    address = ["customer_zip_code_prefix", "customer_city", "customer_state"]
+    placed = (
+        orders.select("order_id", "customer_id", F.col("order_purchase_timestamp").alias("valid_from"))
+        .join(accounts.select("customer_id", "customer_unique_id", *address), "customer_id")
+        .where(F.col("customer_unique_id").isNotNull())
+        .withColumn("month", F.date_trunc("month", "valid_from"))
+        .repartition("customer_unique_id", "month")
+        .groupBy("customer_unique_id", "month", "valid_from")
+        .agg(F.max(F.struct("order_id", F.struct(*address).alias("address"))).alias("last"))
+        .select("customer_unique_id", "month", "valid_from", "last.address")
+    )
+
+    def changes(rows: DataFrame, *key: str) -> DataFrame:
+        before = F.lag("address").over(Window.partitionBy(*key).orderBy("valid_from"))
+        return rows.withColumn("before", before).where(~F.col("address").eqNullSafe(F.col("before"))).drop("before")
+
+    periods = changes(changes(placed, "customer_unique_id", "month"), "customer_unique_id")
+    following = F.lead("valid_from").over(Window.partitionBy("customer_unique_id").orderBy("valid_from"))
+    return periods.select("customer_unique_id", "valid_from", following.alias("valid_to"), "address.*")
+
+
+def run_customer_address_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = RawTables(spark, base_dir)
+    return customer_address_history(raw.shop_orders, raw.buyer_accounts)
+
+
 def run_customer_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return customer_metrics(build_order_facts(RawTables(spark, base_dir)))
 

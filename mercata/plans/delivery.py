@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from mercata.functions.dates import month_start, parse_date
 from mercata.functions.numeric import safe_div
 from mercata.operators.topn import top_n
-from mercata.plans.facts import build_order_header, build_orders_with_payments
+from mercata.plans.facts import build_order_header, build_order_timings, build_orders_with_payments
 from mercata.sources.raw import RawTables
 
 
@@ -129,7 +129,7 @@ def run_delivery_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_delivery_by_month(spark: SparkSession, base_dir: str, lo=dt.date(2017, 1, 1),
                           hi=dt.date(2018, 9, 1)) -> DataFrame:
-    return delivery_by_month(build_order_header(RawTables(spark, base_dir)), lo, hi)
+    return delivery_by_month(build_order_timings(RawTables(spark, base_dir)), lo, hi)
 
 
 def run_top_states_by_late_rate(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
@@ -149,11 +149,11 @@ def run_top_states_by_delivery_days(spark: SparkSession, base_dir: str, n: int =
 
 
 def run_delivery_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return delivery_status_summary(build_order_header(RawTables(spark, base_dir)))
+    return delivery_status_summary(build_order_timings(RawTables(spark, base_dir)))
 
 
 def run_delivery_day_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    return delivery_day_histogram(build_order_header(RawTables(spark, base_dir)))
+    return delivery_day_histogram(build_order_timings(RawTables(spark, base_dir)))
 
 
 def run_delivery_days_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -664,6 +664,50 @@ def run_experiment_report_export(spark: SparkSession, base_dir: str, out_dir: st
     return summary
 
 
+def experiment_summary(x: ExperimentInputs) -> DataFrame:
+    """Everything known about each tested experiment in one row; rates and uplifts are fractions."""
+    rate_a = F.col("control_conversions") / F.col("control_users")
+    rate_b = F.col("treatment_conversions") / F.col("treatment_users")
+    test = x.test.select(
+        "experiment_id", rate_a.alias("control_conversion_rate"), rate_b.alias("treatment_conversion_rate"),
+        (rate_b - rate_a).alias("conversion_difference"),
+        safe_div(rate_b - rate_a, rate_a).alias("relative_uplift"),
+        "z_statistic", "p_value", "ci_lower", "ci_upper", F.col("significant").alias("statistically_significant"),
+    )
+    plan = sample_size_plan(x.test).select(
+        "experiment_id", F.col("users_per_arm").alias("planned_sample_size_per_arm"))
+    power = achieved_power(x.test).select("experiment_id", F.col("power").alias("theoretical_power"))
+    ratio = sample_ratio_check(x.summary, x.arms, x.raw.arm_plans).select(
+        "experiment_id", F.col("chi_square").alias("srm_statistic"),
+        F.col("degrees_of_freedom").alias("srm_degrees_of_freedom"), F.col("p_value").alias("srm_p_value"),
+        F.col("srm_flag").alias("srm_detected"))
+
+    def scenario(name: str, column: str) -> Column:
+        return F.max(F.when(F.col("scenario") == name, F.col(column)))
+
+    benefit = scenario("point", "net_benefit")
+    impact = business_impact_scenarios(x.test, x.raw.experiment_economics).groupBy("experiment_id").agg(
+        scenario("point", "incremental_conversions").alias("expected_incremental_conversions"),
+        scenario("point", "contribution").alias("expected_incremental_contribution"),
+        benefit.alias("estimated_net_financial_benefit"),
+        scenario("lower", "net_benefit").alias("lower_net_financial_scenario"),
+        scenario("upper", "net_benefit").alias("upper_net_financial_scenario"),
+        (scenario("point", "break_even_uplift_pp") / 100).alias("break_even_uplift"),
+        (benefit > 0).alias("economically_attractive_under_assumptions"),
+    )
+    currency = x.raw.experiment_economics.select("experiment_id", "currency")
+    for part in (plan, power, ratio, impact, currency):
+        test = test.join(part, "experiment_id", "left")
+    return test
+
+
+def run_experiment_summary(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the summary rows of all experiments as a CSV file and return them."""
+    summary = experiment_summary(ExperimentInputs(spark, base_dir))
+    export_csv(summary, output_root(spark, out_dir), "experiment_summary", ["experiment_id"])
+    return summary
+
+
 def run_exposure_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     x = ExperimentInputs(spark, base_dir)
     return quarantine_rows(x.flagged, x.groups)

@@ -76,6 +76,17 @@ def order_payment_summary(order_payments: DataFrame) -> DataFrame:
     )
 
 
+def with_timings(orders: DataFrame) -> DataFrame:
+    """Orders with their UTC purchase date and delivery timings, for jobs that need no buyer."""
+    return (
+        orders.withColumn("order_purchase_date", utc_date("order_purchase_timestamp"))
+        .withColumn("delivery_days",
+                    whole_days_between("order_purchase_timestamp", "order_delivered_customer_date"))
+        .withColumn("delivery_delay_days",
+                    whole_days_between("order_estimated_delivery_date", "order_delivered_customer_date"))
+    )
+
+
 def order_header(orders: DataFrame, accounts: DataFrame) -> DataFrame:
     """Orders with their buyer and the derived purchase date and delivery timings.
 
@@ -84,14 +95,7 @@ def order_header(orders: DataFrame, accounts: DataFrame) -> DataFrame:
     payment inputs are never scanned.
     """
     buyer = accounts.select("customer_id", "customer_unique_id", "customer_city", "customer_state")
-    return (
-        orders.join(buyer, "customer_id", "left")
-        .withColumn("order_purchase_date", utc_date("order_purchase_timestamp"))
-        .withColumn("delivery_days",
-                    whole_days_between("order_purchase_timestamp", "order_delivered_customer_date"))
-        .withColumn("delivery_delay_days",
-                    whole_days_between("order_estimated_delivery_date", "order_delivered_customer_date"))
-    )
+    return with_timings(orders.join(buyer, "customer_id", "left"))
 
 
 def with_payment_summary(header: DataFrame, payments: DataFrame) -> DataFrame:
@@ -99,11 +103,18 @@ def with_payment_summary(header: DataFrame, payments: DataFrame) -> DataFrame:
     return header.join(order_payment_summary(payments), "order_id", "left")
 
 
+def with_summaries(orders: DataFrame, item_summary: DataFrame, payment_summary: DataFrame) -> DataFrame:
+    """Add the per-order line and payment columns and their difference (NULL where an order has none)."""
+    return (
+        orders.join(item_summary, "order_id", "left")
+        .join(payment_summary, "order_id", "left")
+        .withColumn("payment_item_difference", F.col("total_payment_value") - F.col("total_item_value"))
+    )
+
+
 def order_facts(orders: DataFrame, accounts: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
     """The order fact table: one row per order with buyer, timings, line and payment summaries."""
-    facts = with_payment_summary(
-        order_header(orders, accounts).join(order_item_summary(lines), "order_id", "left"), payments
-    ).withColumn("payment_item_difference", F.col("total_payment_value") - F.col("total_item_value"))
+    facts = with_summaries(order_header(orders, accounts), order_item_summary(lines), order_payment_summary(payments))
     return facts.select(*ORDER_FACT_COLUMNS)
 
 
@@ -168,6 +179,10 @@ def build_order_facts(raw: RawTables) -> DataFrame:
     return order_facts(raw.shop_orders, raw.buyer_accounts, raw.order_lines, raw.order_payments)
 
 
+def build_order_timings(raw: RawTables) -> DataFrame:
+    return with_timings(raw.shop_orders)
+
+
 def build_order_header(raw: RawTables) -> DataFrame:
     return order_header(raw.shop_orders, raw.buyer_accounts)
 

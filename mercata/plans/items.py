@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from mercata.functions.numeric import safe_div
 from mercata.operators.topn import top_n
-from mercata.plans.facts import build_order_item_facts, product_dimension, seller_dimension
+from mercata.plans.facts import build_order_item_facts, distinct_by_order, product_dimension, seller_dimension
 from mercata.sources.raw import RawTables
 
 MEASURE_COLUMNS = [
@@ -66,19 +66,41 @@ def seller_state_item_measures(item_facts: DataFrame, sellers: DataFrame) -> Dat
     return item_measures(lines_with_seller_state(item_facts, sellers), "seller_state")
 
 
-def active_filter_members(item_facts: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Categories and seller states with at least one delivered line, for selection lists."""
-    categories = (
-        lines_with_category(item_facts, products)
-        .where(F.col("product_category_name").isNotNull())
-        .select(F.lit("category").alias("dimension"), F.col("product_category_name").alias("member"))
+def lines_of_delivered_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Lines of delivered orders, for jobs that need no column of the order or its buyer."""
+    delivered = orders.where(F.col("order_status") == "delivered").select("order_id")
+    return lines.join(delivered, "order_id", "left_semi")
+
+
+def category_merchandise(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Merchandise value of the distinct delivered lines per product category."""
+    categories = product_dimension(products).select("product_id", "product_category_name")
+    return (
+        lines_of_delivered_orders(distinct_by_order(lines), orders)
+        .join(categories, "product_id", "left")
+        .groupBy("product_category_name")
+        .agg(F.sum("price").alias("merchandise_value"))
     )
-    states = (
-        lines_with_seller_state(item_facts, sellers)
-        .where(F.col("seller_state").isNotNull())
-        .select(F.lit("seller_state").alias("dimension"), F.col("seller_state").alias("member"))
+
+
+def active_filter_members(lines: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Categories and seller states with at least one delivered line, for selection lists.
+
+    The lines are read once and reduced to distinct (product, seller) pairs before
+    either name is looked up.
+    """
+    pairs = lines_of_delivered_orders(lines, orders).select("product_id", "seller_id").distinct()
+    named = (
+        pairs.join(product_dimension(products).select("product_id", "product_category_name"), "product_id", "left")
+        .join(seller_dimension(sellers).select("seller_id", "seller_state"), "seller_id", "left")
+        .select("product_category_name", "seller_state")
+        .distinct()
     )
-    return categories.unionByName(states).distinct()
+    members = F.explode(F.array(
+        F.struct(F.lit("category").alias("dimension"), F.col("product_category_name").alias("member")),
+        F.struct(F.lit("seller_state").alias("dimension"), F.col("seller_state").alias("member")),
+    ))
+    return named.select(members.alias("m")).select("m.*").where(F.col("member").isNotNull()).distinct()
 
 
 # --- jobs over a raw folder ----------------------------------------------------------------
@@ -95,9 +117,11 @@ def run_seller_state_item_measures(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def run_top_categories_by_merchandise(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
-    return top_n(run_category_item_measures(spark, base_dir), "product_category_name", "merchandise_value", n)
+    raw = RawTables(spark, base_dir)
+    totals = category_merchandise(raw.order_lines, raw.shop_orders, raw.catalog_products)
+    return top_n(totals, "product_category_name", "merchandise_value", n)
 
 
 def run_active_filter_members(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = RawTables(spark, base_dir)
-    return active_filter_members(build_order_item_facts(raw), raw.catalog_products, raw.merchants)
+    return active_filter_members(raw.order_lines, raw.shop_orders, raw.catalog_products, raw.merchants)

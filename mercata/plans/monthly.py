@@ -124,16 +124,19 @@ def kpi_rows(reporting: DataFrame) -> DataFrame:
 def kpi_payload(reporting: DataFrame, month=None) -> DataFrame:
     """The KPI row of ``month`` (any date in it) or of the latest month.
 
-    Raises ``LookupError`` when there is no such row.
+    Raises ``LookupError`` when there is no such row.  To know that, the row (one
+    at most) is computed here, once, and returned as it is.
     """
     if month is not None:
         target = first_of_month(parse_date(month))
         picked = reporting.where(F.col("order_month") == F.lit(target))
     else:
         picked = reporting.orderBy(F.col("order_month").desc()).limit(1)
-    if picked.isEmpty():
+    kpis = kpi_rows(picked)
+    row = kpis.first()
+    if row is None:
         raise LookupError(f"no KPI row for month {month!r}")
-    return kpi_rows(picked)
+    return reporting.sparkSession.createDataFrame([row], kpis.schema)
 
 
 def run_monthly_revenue_metrics(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

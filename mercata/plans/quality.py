@@ -18,6 +18,7 @@ row with zero violations:
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,8 +84,12 @@ def _stack(df: DataFrame, rows: list[tuple[str, str, str, str]]) -> DataFrame:
 
 
 def single_pass_checks(df: DataFrame, table: str, not_null: list[str],
-                       accepted: dict[str, list[str]] | None = None) -> DataFrame:
-    """Not-null and accepted-value violations of one table in one scan."""
+                       accepted: dict[str, list[str]] | None = None, positive: list[str] = (),
+                       integer: list[str] = ()) -> DataFrame:
+    """Violations of all checks that look at single values of one table, in one scan.
+
+    A NULL offends only the not-null check.
+    """
     accepted = accepted or {}
     aggs, rows = [], []
     for i, c in enumerate(not_null):
@@ -93,12 +98,22 @@ def single_pass_checks(df: DataFrame, table: str, not_null: list[str],
     for i, (c, values) in enumerate(accepted.items()):
         aggs.append(F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(*values)).alias(f"av{i}"))
         rows.append(("accepted_values", table, c, f"av{i}"))
+    for i, c in enumerate(positive):
+        aggs.append(F.count_if(F.col(c) <= 0).alias(f"po{i}"))
+        rows.append(("positive", table, c, f"po{i}"))
+    for i, c in enumerate(integer):
+        aggs.append(F.count_if(F.col(c) != F.floor(c)).alias(f"in{i}"))
+        rows.append(("integer", table, c, f"in{i}"))
     return _stack(df.agg(*aggs), rows)
 
 
 def unique_check(df: DataFrame, table: str, column: str) -> DataFrame:
-    """Rows whose key value occurs more than once (NULL keys are not counted)."""
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    """Rows whose key value occurs more than once (NULL keys are not counted).
+
+    ``column`` may name several columns, joined by ', ', that are unique together.
+    """
+    key = column.split(", ")
+    counts = df.dropna(subset=key).groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
     return counts.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("v")).select(
         *_report_row("unique", table, column, F.col("v"))
     )
@@ -268,20 +283,97 @@ def mart_invariant_checks(retention: DataFrame, behavior: DataFrame,
     return unpivot(grid).unionByName(unpivot(grain)).unionByName(unpivot(people))
 
 
+# Checks of single values in the built facts, dimensions and marts.
+MART_VALUES: dict[str, dict] = {
+    "order_facts": {"not_null": ["order_id", "customer_unique_id", "order_purchase_date"]},
+    "order_item_facts": {"not_null": [
+        "order_id", "order_item_id", "product_id", "seller_id", "customer_unique_id", "item_total_value"]},
+    "order_item_summary": {"not_null": [
+        "order_id", "item_count", "merchandise_value", "freight_value", "total_item_value"]},
+    "order_payment_summary": {"not_null": [
+        "order_id", "total_payment_value", "payment_record_count", "payment_type_count", "primary_payment_type"]},
+    "customer_dimension": {"not_null": ["customer_unique_id", "latest_customer_id", "customer_state"]},
+    "product_dimension": {"not_null": ["product_id"]},
+    "seller_dimension": {"not_null": ["seller_id"]},
+    "monthly_revenue_metrics": {"not_null": [
+        "order_month", "order_count", "delivered_order_count", "unique_customers"]},
+    "monthly_revenue_reporting": {"not_null": [
+        "order_month", "order_count", "delivered_order_count", "unique_customers"]},
+    "customer_metrics": {"not_null": [
+        "customer_unique_id", "first_order_date", "last_order_date", "order_count", "delivered_order_count",
+        "orders_missing_payment"]},
+    "customer_monthly_activity": {
+        "not_null": ["customer_unique_id", "activity_month", "delivered_order_count"],
+        "positive": ["delivered_order_count"]},
+    "customer_cohorts": {
+        "not_null": ["customer_unique_id", "cohort_month", "total_delivered_orders", "active_month_count"],
+        "positive": ["total_delivered_orders", "active_month_count"],
+        "integer": ["total_delivered_orders", "active_month_count"]},
+    "cohort_retention": {
+        "not_null": ["cohort_month", "activity_month", "months_since_first_purchase", "cohort_size",
+                     "retained_customers", "retention_rate"],
+        "positive": ["cohort_size"],
+        "integer": ["months_since_first_purchase"]},
+    "repeat_behavior": {
+        "not_null": ["customer_unique_id", "cohort_month", "total_delivered_orders_through_cutoff",
+                     "active_month_count_through_cutoff", "is_repeat_purchaser", "has_returned_later_month",
+                     "has_complete_3_month_followup", "customer_segment"],
+        "positive": ["total_delivered_orders_through_cutoff", "active_month_count_through_cutoff",
+                     "first_return_month_age"],
+        "integer": ["total_delivered_orders_through_cutoff", "active_month_count_through_cutoff",
+                    "first_return_month_age"],
+        "accepted": {"customer_segment": list(cohorts.SEGMENTS)}},
+}
+
+MART_UNIQUE = [
+    ("order_facts", "order_id"),
+    ("order_item_summary", "order_id"),
+    ("order_payment_summary", "order_id"),
+    ("customer_dimension", "customer_unique_id"),
+    ("product_dimension", "product_id"),
+    ("seller_dimension", "seller_id"),
+    ("monthly_revenue_metrics", "order_month"),
+    ("monthly_revenue_reporting", "order_month"),
+    ("customer_metrics", "customer_unique_id"),
+    ("customer_monthly_activity", "customer_unique_id, activity_month"),
+    ("customer_cohorts", "customer_unique_id"),
+    ("repeat_behavior", "customer_unique_id"),
+]
+
+MART_RELATIONSHIPS = [
+    ("order_item_facts", "product_id", "product_dimension"),
+    ("order_item_facts", "seller_id", "seller_dimension"),
+    ("order_item_facts", "customer_unique_id", "customer_dimension"),
+    ("customer_monthly_activity", "customer_unique_id", "customer_dimension"),
+    ("customer_cohorts", "customer_unique_id", "customer_dimension"),
+    ("repeat_behavior", "customer_unique_id", "customer_cohorts"),
+]
+
+
+def mart_column_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Violations of the column checks above, one row per check; ``tables`` are best read from files."""
+    parts = [single_pass_checks(tables[table], table, **checks) for table, checks in MART_VALUES.items()]
+    parts += [unique_check(tables[table], table, column) for table, column in MART_UNIQUE]
+    parts += [relationship_check(tables[table], table, column, tables[parent], column)
+              for table, column, parent in MART_RELATIONSHIPS]
+    return _with_passed(reduce(DataFrame.unionByName, parts))
+
+
 # --- the report --------------------------------------------------------------------------------
 
 
 class MartChecks:
     """The marts a check run needs, built once from a raw folder.
 
-    The order header (orders joined to their buyers) and the monthly activity
-    are materialised in the session's checkpoint folder: every mart and check
-    below reads them, so the raw join runs once instead of once per branch.
+    The monthly activity is materialised in the session's checkpoint folder, since
+    every mart reads it.  With ``reconcile`` so are the orders' person, status and
+    date, which the reconciliation with the source reads a second time.
     """
 
-    def __init__(self, raw: RawTables, cutoff=cohorts.DEFAULT_CUTOFF):
+    def __init__(self, raw: RawTables, cutoff=cohorts.DEFAULT_CUTOFF, reconcile: bool = False):
         self.cutoff = parse_month_end(cutoff)
-        self.header = cut_lineage(build_order_header(raw))
+        orders = build_order_header(raw).select("customer_unique_id", "order_status", "order_purchase_date")
+        self.header = cut_lineage(orders) if reconcile else orders
         self.activity = cut_lineage(cohorts.customer_monthly_activity(self.header))
         self.cohorts = cohorts.customer_cohorts(self.activity)
         self.retention = cohorts.cohort_retention(self.activity, self.cutoff)
@@ -320,7 +412,7 @@ def experiment_report(x: ExperimentInputs) -> DataFrame:
 
 def data_quality_report(raw: RawTables, cutoff=cohorts.DEFAULT_CUTOFF) -> DataFrame:
     """Every raw, mart and experiment check as one table of (check, table, column, violations, passed)."""
-    marts = MartChecks(raw, cutoff)
+    marts = MartChecks(raw, cutoff, reconcile=True)
     return (
         raw_table_checks(raw)
         .unionByName(mart_report(marts.retention, marts.behavior, marts.cohorts, marts.header, cutoff))
@@ -342,7 +434,7 @@ def run_cohort_grid_check(spark: SparkSession, base_dir: str, cutoff=cohorts.DEF
 
 def run_repeat_behavior_reconciliation(spark: SparkSession, base_dir: str,
                                        cutoff=cohorts.DEFAULT_CUTOFF) -> DataFrame:
-    marts = MartChecks(RawTables(spark, base_dir), cutoff)
+    marts = MartChecks(RawTables(spark, base_dir), cutoff, reconcile=True)
     return repeat_behavior_reconciliation(marts.behavior, recomputed_repeat_behavior(marts.header, marts.cutoff))
 
 

@@ -14,6 +14,8 @@ Scale notes:
   reads them back, so each mart starts from a short lineage instead of
   recomputing the joins of the raw tables; the row counts of its report are
   observed during the writes.
+* The incremental merge picks the new orders first and summarises only their
+  lines and payments.
 * ``merge_new_orders`` is an anti-join of the target on the new order ids plus
   a union: one shuffle on ``order_id`` (AQE broadcasts the new side when it is
   small), never a full rewrite through one task.
@@ -23,6 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,16 +33,20 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from mercata.plans import cohorts, customers, monthly
 from mercata.plans.facts import (
+    ORDER_FACT_COLUMNS,
     customer_dimension,
-    order_facts,
+    order_header,
     order_item_facts,
+    order_item_summary,
+    order_payment_summary,
     product_dimension,
     seller_dimension,
+    with_summaries,
 )
-from mercata.plans.quality import mart_report, raw_table_checks
-from mercata.sources.raw import RawTables
+from mercata.plans.quality import mart_column_checks, mart_report, raw_table_checks
+from mercata.sources.raw import RawTables, read_raw_csv
 from mercata.sources.schemas import MARKETPLACE_TABLES
-from mercata.sources.tables import current_path, output_root, publish, write_table, write_version
+from mercata.sources.tables import current_path, output_root, publish_all, write_table, write_version
 
 LOAD_REPORT_SCHEMA = StructType([
     StructField("table_name", StringType(), False),
@@ -74,49 +81,86 @@ def raw_tables_load(raw: RawTables, root: str) -> DataFrame:
     return raw.spark.createDataFrame(counts, LOAD_REPORT_SCHEMA)
 
 
+def column_profile(df: DataFrame, table: str) -> DataFrame:
+    """Rows, NULLs and distinct values of each column; 0 and -0 are one value."""
+    aggregates, parts = [F.count(F.lit(1)).alias("rows")], []
+    for i, (name, kind) in enumerate(df.dtypes):
+        value = F.col(name) + F.lit(0.0) if kind == "double" else F.col(name)
+        aggregates += [F.count_if(F.col(name).isNull()).alias(f"nulls{i}"), F.countDistinct(value).alias(f"values{i}")]
+        parts.append(f"'{table}', '{name}', rows, nulls{i}, values{i}")
+    return df.agg(*aggregates).selectExpr(
+        f"stack({len(parts)}, {', '.join(parts)}) AS (table_name, column_name, loaded_rows, null_values, distinct_values)")
+
+
+def raw_csv_load(spark: SparkSession, csv_dir: str, root: str) -> DataFrame:
+    """Replace the raw tables under ``root`` with the files ``<csv_dir>/<table>.csv`` and profile their columns.
+
+    A file whose header or values don't fit the declared columns ends the load.  The
+    new tables are published together after all were written, so none is replaced then.
+    """
+    staged = StagedTables(spark, root)
+    for name in MARKETPLACE_TABLES:
+        staged.add(name, read_raw_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", name))
+    publish_all(spark, root, staged.paths)
+    return reduce(DataFrame.unionByName, (column_profile(df, name) for name, df in staged.items()))
+
+
+class StagedTables(dict):
+    """Tables written as unpublished versions under ``root``, by name and read back from there."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__()
+        self.spark, self.root = spark, root
+        self.paths: dict[str, str] = {}
+        self.counts: dict[str, Observation] = {}
+
+    def add(self, name: str, df: DataFrame) -> DataFrame:
+        self.counts[name] = row_count(name)
+        observed = df.observe(self.counts[name], F.count(F.lit(1)).alias("rows"))
+        self.paths[name] = write_version(observed, self.root, name)
+        self[name] = self.spark.read.schema(df.schema).parquet(self.paths[name])
+        return self[name]
+
+
+def stage_warehouse(raw: RawTables, root: str, cutoff=cohorts.DEFAULT_CUTOFF) -> StagedTables:
+    """Build every fact table, dimension and mart as an unpublished version."""
+    staged = StagedTables(raw.spark, root)
+    items = staged.add("order_item_summary", order_item_summary(raw.order_lines))
+    payments = staged.add("order_payment_summary", order_payment_summary(raw.order_payments))
+    header = order_header(raw.shop_orders, raw.buyer_accounts)
+    facts = staged.add("order_facts", with_summaries(header, items, payments).select(*ORDER_FACT_COLUMNS))
+    staged.add("order_item_facts", order_item_facts(raw.order_lines, raw.shop_orders, raw.buyer_accounts))
+    staged.add("customer_dimension", customer_dimension(raw.shop_orders, raw.buyer_accounts))
+    staged.add("product_dimension", product_dimension(raw.catalog_products))
+    staged.add("seller_dimension", seller_dimension(raw.merchants))
+    staged.add("customer_metrics", customers.customer_metrics(facts))
+    staged.add("monthly_revenue_metrics", monthly.monthly_revenue_metrics(facts))
+    staged.add("monthly_revenue_reporting", monthly.monthly_revenue_reporting(facts))
+    activity = staged.add("customer_monthly_activity", cohorts.customer_monthly_activity(facts))
+    staged.add("customer_cohorts", cohorts.customer_cohorts(activity))
+    staged.add("cohort_retention", cohorts.cohort_retention(activity, cutoff))
+    staged.add("repeat_behavior", cohorts.repeat_behavior(activity, cutoff))
+    return staged
+
+
 def warehouse_build(raw: RawTables, root: str, cutoff=cohorts.DEFAULT_CUTOFF) -> DataFrame:
     """Build facts, dimensions and marts, run the quality checks, publish only when all pass.
 
     Every table is first written as an unpublished version; the checks read
-    those versions, and their results are published as ``quality_checks`` in
-    any case.  The report lists each table with its row count, path and whether
-    it was published.
+    those versions.  When all pass, the tables are published together in one step;
+    the check results are published as ``quality_checks`` in any case.  The report
+    lists each table with its row count, path and whether it was published.
     """
-    spark = raw.spark
-    written: dict[str, str] = {}
-    counted: dict[str, Observation] = {}
-
-    def stage(name: str, df: DataFrame) -> DataFrame:
-        counted[name] = row_count(name)
-        path = write_version(df.observe(counted[name], F.count(F.lit(1)).alias("rows")), root, name)
-        written[name] = path
-        return spark.read.parquet(path)
-
-    facts = stage("order_facts", order_facts(raw.shop_orders, raw.buyer_accounts, raw.order_lines,
-                                             raw.order_payments))
-    stage("order_item_facts", order_item_facts(raw.order_lines, raw.shop_orders, raw.buyer_accounts))
-    stage("customer_dimension", customer_dimension(raw.shop_orders, raw.buyer_accounts))
-    stage("product_dimension", product_dimension(raw.catalog_products))
-    stage("seller_dimension", seller_dimension(raw.merchants))
-    stage("customer_metrics", customers.customer_metrics(facts))
-    stage("monthly_revenue_metrics", monthly.monthly_revenue_metrics(facts))
-    activity = stage("customer_monthly_activity", cohorts.customer_monthly_activity(facts))
-    person_cohorts = stage("customer_cohorts", cohorts.customer_cohorts(activity))
-    retention = stage("cohort_retention", cohorts.cohort_retention(activity, cutoff))
-    behavior = stage("repeat_behavior", cohorts.repeat_behavior(activity, cutoff))
-
-    checks = raw_table_checks(raw).unionByName(mart_report(retention, behavior, person_cohorts, facts, cutoff))
-    counted["quality_checks"] = row_count("quality_checks")
-    checks_path = write_version(checks.observe(counted["quality_checks"], F.count(F.lit(1)).alias("rows")),
-                                root, "quality_checks")
-    passed = spark.read.parquet(checks_path).where(~F.col("passed")).isEmpty()
-    if passed:
-        for name, path in written.items():
-            publish(spark, root, name, path)
-    publish(spark, root, "quality_checks", checks_path)
-    rows = [(name, counted[name].get["rows"], path, passed or name == "quality_checks")
-            for name, path in {**written, "quality_checks": checks_path}.items()]
-    return spark.createDataFrame(rows, BUILD_REPORT_SCHEMA)
+    staged = stage_warehouse(raw, root, cutoff)
+    marts = mart_report(staged["cohort_retention"], staged["repeat_behavior"], staged["customer_cohorts"],
+                        staged["order_facts"], cutoff)
+    checks = staged.add("quality_checks",
+                        raw_table_checks(raw).unionByName(marts).unionByName(mart_column_checks(staged)))
+    passed = checks.where(~F.col("passed")).isEmpty()
+    published = staged.paths if passed else {"quality_checks": staged.paths["quality_checks"]}
+    publish_all(raw.spark, root, published)
+    rows = [(name, staged.counts[name].get["rows"], path, name in published) for name, path in staged.paths.items()]
+    return raw.spark.createDataFrame(rows, BUILD_REPORT_SCHEMA)
 
 
 # --- incremental order facts -------------------------------------------------------------------
@@ -148,27 +192,31 @@ def merge_new_orders(target: DataFrame, new: DataFrame) -> DataFrame:
     return kept.unionByName(new)
 
 
-def order_facts_incremental(spark: SparkSession, root: str, candidates: DataFrame,
-                            table: str = "order_facts", lookback_days: int = 0) -> DataFrame:
-    """Merge ``candidates`` into the published ``table`` under ``root`` and publish the result.
+def incremental_facts(orders: DataFrame, raw: RawTables) -> DataFrame:
+    """Order-fact columns that the merge maintains, from the lines and payments of ``orders`` only."""
+    ids = orders.select("order_id")
+    facts = with_summaries(
+        orders,
+        order_item_summary(raw.order_lines.join(ids, "order_id", "left_semi")),
+        order_payment_summary(raw.order_payments.join(ids, "order_id", "left_semi")),
+    )
+    return facts.select(*INCREMENTAL_COLUMNS)
+
+
+def order_facts_incremental(raw: RawTables, root: str, table: str = "order_facts",
+                            lookback_days: int = 0) -> DataFrame:
+    """Merge the new orders of ``raw`` into the published ``table`` under ``root`` and publish the result.
 
     A table that was never published counts as empty, so the first run loads
     everything.  The merged rows go to a new version folder and are published
     only after the write completed.
     """
-    path = current_path(spark, root, table)
+    path = current_path(raw.spark, root, table)
     if path is None:
-        target = spark.createDataFrame([], candidates.schema)
-    else:
-        target = spark.read.parquet(path).select(*candidates.columns)
-    merged = merge_new_orders(target, new_orders(candidates, target, lookback_days))
-    return write_table(merged, root, table)
-
-
-def incremental_candidates(raw: RawTables) -> DataFrame:
-    """Order-fact columns that the incremental merge maintains, over the full input."""
-    facts = order_facts(raw.shop_orders, raw.buyer_accounts, raw.order_lines, raw.order_payments)
-    return facts.select(*INCREMENTAL_COLUMNS)
+        return write_table(incremental_facts(raw.shop_orders, raw), root, table)
+    target = raw.spark.read.parquet(path).select(*INCREMENTAL_COLUMNS)
+    arrived = new_orders(raw.shop_orders, target, lookback_days)
+    return write_table(merge_new_orders(target, incremental_facts(arrived, raw)), root, table)
 
 
 # --- jobs over a raw folder --------------------------------------------------------------------
@@ -186,7 +234,11 @@ def run_warehouse_build(spark: SparkSession, base_dir: str, out_dir: str | None
 def run_order_facts_incremental(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                 lookback_days: int = 0) -> DataFrame:
     """Merge the orders of ``base_dir`` into the published order facts under ``out_dir``."""
-    return order_facts_incremental(spark, output_root(spark, out_dir),
-                                   incremental_candidates(RawTables(spark, base_dir)),
+    return order_facts_incremental(RawTables(spark, base_dir), output_root(spark, out_dir),
                                    "order_facts_incremental", lookback_days)
 
+
+def run_mart_column_checks(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                           cutoff=cohorts.DEFAULT_CUTOFF) -> DataFrame:
+    """Build the warehouse tables without publishing them and count the violations of their column checks."""
+    return mart_column_checks(stage_warehouse(RawTables(spark, base_dir), output_root(spark, out_dir), cutoff))

@@ -32,8 +32,8 @@ def export_csv(df: DataFrame, root: str, name: str, key: list[str]) -> str:
     return path
 
 
-def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a reporting CSV with its declared types; empty fields become NULL."""
+def read_exact_csv(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
+    """Read CSV files with their declared types; empty fields become NULL, ``""`` an empty text."""
     return (
         spark.read.schema(schema)
         .options(**_EXACT)
@@ -41,5 +41,6 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         # the reader's own mark for an empty field, so that a quoted empty string differs from it
         .option("nullValue", "\u0001")
         .option("emptyValue", "")
+        .options(**options)
         .csv(path)
     )

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from mercata.sources.export import read_exact_csv
 from mercata.sources.schemas import RAW_SCHEMAS
 
 
@@ -47,17 +48,10 @@ def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a raw CSV export of table ``name``: header row, quoted newlines, declared types.
 
-    Malformed rows fail the read instead of turning into NULLs.
+    A header that differs from the declared columns or a malformed value fails the
+    read instead of turning into NULLs.  An empty field is NULL, ``""`` an empty text.
     """
-    return (
-        spark.read.schema(RAW_SCHEMAS[name])
-        .option("header", True)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    return read_exact_csv(spark, path, RAW_SCHEMAS[name], enforceSchema=False, mode="FAILFAST")
 
 
 class RawTables:

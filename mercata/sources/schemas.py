@@ -55,6 +55,7 @@ RAW_SCHEMAS: dict[str, StructType] = {
     ),
     "fx_landing": _schema(("ingested_at", T), ("source", S), ("payload", S)),
     "exposures": _schema(("experiment_id", S), ("user_id", S), ("variant", S), ("converted", D)),
+    "exposed_users": _schema(("user_id", S), ("platform", S), ("country", S)),
     "arm_plans": _schema(("experiment_id", S), ("variant", S), ("expected_share", D)),
     "experiment_economics": _schema(
         ("experiment_id", S), ("exposed_users", L), ("value_per_conversion", D),

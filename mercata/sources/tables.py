@@ -70,10 +70,14 @@ def write_version(df: DataFrame, root: str, table: str, partition_by: list[str]
 
 def publish(spark: SparkSession, root: str, table: str, path: str) -> None:
     """Make ``path`` the current version of ``table`` (append-only publish log)."""
-    record = spark.createDataFrame(
-        [(table, path, _dt.datetime.now(_dt.timezone.utc))], schema=_PUBLISH_LOG_SCHEMA
-    )
-    record.coalesce(1).write.mode("append").parquet(f"{root}/_published")
+    publish_all(spark, root, {table: path})
+
+
+def publish_all(spark: SparkSession, root: str, paths: dict[str, str]) -> None:
+    """Make each path the current version of its table, all in one committed file of the log."""
+    now = _dt.datetime.now(_dt.timezone.utc)
+    records = spark.createDataFrame([(table, path, now) for table, path in paths.items()], _PUBLISH_LOG_SCHEMA)
+    records.coalesce(1).write.mode("append").parquet(f"{root}/_published")
 
 
 def current_path(spark: SparkSession, root: str, table: str) -> str | None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mercata.plans import cohorts, facts, fx
 from mercata.plans import experiments as X
-from mercata.sources.export import export_csv, read_export
+from mercata.sources.export import export_csv, read_exact_csv
 from mercata.sources.tables import current_path, read_table
 
 
@@ -56,7 +56,7 @@ def test_csv_values_come_back_as_written(spark, out_dir):
     values = [" B", "B ", 'a "quoted" one', "two\nlines", "a,b", "", None, "back\\slash", '"']
     frame = spark.createDataFrame(list(enumerate(values)), "n int, value string")
     export_csv(frame, out_dir, "values", ["n"])
-    back = read_export(spark, current_path(spark, out_dir, "values"), frame.schema)
+    back = read_exact_csv(spark, current_path(spark, out_dir, "values"), frame.schema)
     assert {r.n: r.value for r in back.collect()} == dict(enumerate(values))
 
 

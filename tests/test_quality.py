@@ -81,3 +81,13 @@ def test_report_stacks_every_check(spark, sf_dir):
     assert set(report["check"]) >= {"not_null", "unique", "relationships", "accepted_values", "mart_invariant",
                                     "complete_grid", "source_reconciliation", "exposure_rows", "both_arms_present"}
     assert (report["passed"] == (report["violations"] == 0)).all()
+
+
+def test_column_checks_find_each_kind_of_fault(spark):
+    rows = spark.sql("""SELECT * FROM VALUES ('a', 'm', 1.5), ('a', 'm', 0), ('a', NULL, 2), ('b', 'n', NULL)
+                        AS t(person, month, n)""")
+    values = Q.single_pass_checks(rows, "t", ["month"], {"month": ["m"]}, positive=["n"], integer=["n"])
+    assert {r.check: r.violations for r in values.collect()} == {
+        "not_null": 1, "accepted_values": 1, "positive": 1, "integer": 1}
+    assert Q.unique_check(rows, "t", "person, month").first().violations == 2
+    assert Q.unique_check(rows, "t", "person").first().violations == 3

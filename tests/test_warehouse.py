@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mercata.plans import warehouse as W
 from mercata.sources.raw import SchemaMismatch
-from mercata.sources.schemas import MARKETPLACE_TABLES
+from mercata.sources.schemas import MARKETPLACE_TABLES, RAW_SCHEMAS
 from mercata.sources.tables import current_path, read_table
 
 ORDER_SCHEMA = ("order_id string, order_status string, order_purchase_timestamp timestamp, "
@@ -55,6 +55,45 @@ def test_build_publishes_only_when_checks_pass(spark, sf_dir, out_dir):
     assert report["order_facts"].rows == spark.read.parquet(f"{sf_dir}/shop_orders.parquet").count()
 
 
+def _write_small_shop(spark, folder, price):
+    """Two delivered orders of two persons, with nothing for a raw check to find."""
+    day = "TIMESTAMP '2018-0{0}-0{1} 10:00:00'"
+    texts = {
+        "shop_orders": "VALUES " + ", ".join(
+            f"('o{i}', 'c{i}', 'delivered', {day.format(i, 1)}, {day.format(i, 1)}, {day.format(i, 2)}, "
+            f"{day.format(i, 4)}, {day.format(i, 8)})" for i in (1, 2)),
+        "buyer_accounts": "VALUES ('c1', 'p1', '01001', 'a', 'SP'), ('c2', 'p2', '01001', 'a', 'SP')",
+        "order_lines": f"VALUES ('o1', 1, 'x', 's', {day.format(1, 3)}, 5, 1), "
+                       f"('o2', 1, 'x', 's', {day.format(2, 3)}, {price}, 1)",
+        "order_payments": "VALUES ('o1', 1, 'card', 1, 6), ('o2', 1, 'card', 1, 6)",
+        "catalog_products": "VALUES ('x', 'toys', 1, 1, 1, 1, 1, 1, 1)",
+        "merchants": "VALUES ('s', '01001', 'a', 'SP')",
+    }
+    for name, text in texts.items():
+        schema = RAW_SCHEMAS[name]
+        rows = spark.sql(f"SELECT * FROM {text}").toDF(*schema.names)
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in schema]).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_clean_tables_are_published_together(spark, tmp_path, out_dir):
+    _write_small_shop(spark, tmp_path / "raw", price="5")
+    report = W.run_warehouse_build(spark, str(tmp_path / "raw"), out_dir).collect()
+    assert all(r.published for r in report)
+    assert all(current_path(spark, out_dir, r.table_name) == r.path for r in report)
+    assert read_table(spark, out_dir, "order_facts").count() == 2
+    assert spark.read.parquet(f"{out_dir}/_published").select("published_at").distinct().count() == 1
+
+
+def test_a_broken_mart_blocks_publication(spark, tmp_path, out_dir):
+    # a line without a price passes the raw checks, but leaves the line facts without a total
+    _write_small_shop(spark, tmp_path / "raw", price="NULL")
+    report = W.run_warehouse_build(spark, str(tmp_path / "raw"), out_dir).collect()
+    assert [r.table_name for r in report if r.published] == ["quality_checks"]
+    failed = read_table(spark, out_dir, "quality_checks").where("not passed").collect()
+    assert ("not_null", "order_item_facts", "item_total_value", 1) in [tuple(r)[:4] for r in failed]
+    assert all(r.table_name.startswith("order_item") for r in failed)
+
+
 def test_merge_replaces_by_order_id_and_loads_empty_target(spark):
     target = spark.createDataFrame([("a", "shipped", _ts(1), 1.0, 1.0), ("b", "shipped", _ts(3), 2.0, 2.0)],
                                    ORDER_SCHEMA)
