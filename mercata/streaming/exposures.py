@@ -25,11 +25,12 @@ contribution is known without any per-user lookup:
   (every row after the first came in this batch), and that row is valid.
 
 The signed changes are summed per (experiment, arm), written for the batch
-(``<table>_deltas/batch_id=<n>``) and added to the previous snapshot of the arm count
-table, written to ``batch_id=<n>``; both are overwritten on replay, so a batch
-re-run after a failure gives the same snapshot.  Batch times must increase
-from batch to batch; should the driver's clock ever step back, the batch fails
-instead of counting wrongly.
+(``<table>_deltas/batch_id=<n>``) and added to the snapshot of the batch before, the
+only one read, giving ``batch_id=<n>`` of the arm count table.  Both are overwritten
+on replay, so a batch re-run after a failure gives the same snapshot.  Batch times
+must increase from batch to batch.  The latest is kept in ``<table>_times``: a restart
+on a machine with a slower clock waits until that time has passed, and should the
+clock step back later, the batch fails instead of counting wrongly.
 
 Scale: rows with a NULL or blank user can never count and are dropped before
 the state operator, so they never form a hot key; the aggregation is partial
@@ -40,8 +41,10 @@ provider on the session.
 
 from __future__ import annotations
 
+import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -105,19 +108,22 @@ def arm_deltas(updated: DataFrame) -> DataFrame:
     )
 
 
-def latest_counts(spark: SparkSession, table_path: str, before_batch: int | None = None) -> DataFrame | None:
-    """The newest arm count snapshot (optionally older than ``before_batch``), or None."""
+def _existing(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None when nothing has been written there yet."""
     try:
-        snapshots = spark.read.parquet(table_path)
-    except Exception as exc:  # no snapshot has been written yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
-    if before_batch is not None:
-        snapshots = snapshots.where(F.col("batch_id") < before_batch)
-    newest = snapshots.agg(F.max("batch_id")).first()[0]
-    if newest is None:
+
+
+def latest_counts(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The newest arm count snapshot, or None."""
+    snapshots = _existing(spark, table_path)
+    if snapshots is None:
         return None
+    newest = snapshots.agg(F.max("batch_id")).first()[0]
     return snapshots.where(F.col("batch_id") == newest).select(*COUNT_COLUMNS)
 
 
@@ -141,15 +147,25 @@ def apply_deltas(previous: DataFrame | None, deltas: DataFrame) -> DataFrame:
     )
 
 
-def _check_time(spark: SparkSession, deltas_path: str, batch_id: int, deltas: DataFrame) -> None:
-    """Refuse a batch whose time is not later than the time of every earlier batch."""
+def _record_time(spark: SparkSession, times_path: str, batch_id: int, deltas: DataFrame) -> None:
+    """Keep the latest batch time so far; refuse a batch that is not later than those before it."""
     now = deltas.agg(F.max("batch_time")).first()[0]
-    if now is None or batch_id == 0:
-        return
-    earlier = spark.read.parquet(deltas_path).where(F.col("batch_id") < batch_id)
-    before = earlier.agg(F.max("batch_time")).first()[0]
-    if before is not None and now <= before:
+    before = None
+    if batch_id > 0:
+        before = spark.read.parquet(f"{times_path}/batch_id={batch_id - 1}").first()["latest"]
+    if now is not None and before is not None and now <= before:
         raise RuntimeError(f"micro-batch time {now} is not after the earlier batch time {before}")
+    latest = before if now is None else now
+    spark.createDataFrame([(latest,)], "latest long").coalesce(1).write.mode("overwrite").parquet(
+        f"{times_path}/batch_id={batch_id}")
+
+
+def _wait_for_clock(spark: SparkSession, times_path: str) -> None:
+    """Return once this machine's clock has passed the latest recorded batch time."""
+    times = _existing(spark, times_path)
+    latest = None if times is None else times.agg(F.max("latest")).first()[0]
+    if latest is not None:
+        time.sleep(max(0.0, latest / 1e6 - time.time() + 0.001))
 
 
 def start_exposure_stream(spark: SparkSession, exposures_path: str, arm_plans: DataFrame, table_path: str,
@@ -157,21 +173,24 @@ def start_exposure_stream(spark: SparkSession, exposures_path: str, arm_plans: D
                           available_now: bool = True) -> StreamingQuery:
     """Start maintaining the arm count snapshots under ``table_path``.
 
-    The per-batch changes are kept beside it, under ``<table_path>_deltas``.
+    The per-batch changes and times are kept beside it, under ``<table_path>_deltas``
+    and ``<table_path>_times``.
     """
     reader = spark.readStream.schema(RAW_SCHEMAS["exposures"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     totals = user_totals(reader.parquet(exposures_path), arm_plans)
-    deltas_path = f"{table_path}_deltas"
+    times_path = f"{table_path}_times"
+    _wait_for_clock(spark, times_path)
 
     def write_snapshot(updated: DataFrame, batch_id: int) -> None:
         session = updated.sparkSession
-        batch_deltas = f"{deltas_path}/batch_id={batch_id}"
+        batch_deltas = f"{table_path}_deltas/batch_id={batch_id}"
         arm_deltas(updated).write.mode("overwrite").parquet(batch_deltas)
         deltas = session.read.parquet(batch_deltas)
-        _check_time(session, deltas_path, batch_id, deltas)
-        counts = apply_deltas(latest_counts(session, table_path, batch_id), deltas)
+        _record_time(session, times_path, batch_id, deltas)
+        previous = session.read.parquet(f"{table_path}/batch_id={batch_id - 1}") if batch_id > 0 else None
+        counts = apply_deltas(previous, deltas)
         counts.coalesce(1).write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
 
     writer = (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from frames import assert_same_rows
@@ -73,6 +75,22 @@ def test_stream_equals_batch_after_restart(spark, data_root, tmp_path, restart_a
     assert_same_rows(got, expected[got.columns], key=["experiment_id", "variant"])
 
 
+def test_restart_with_a_slower_clock_waits_and_counts_on(spark, tmp_path):
+    # made-up exposures; the recorded batch time is moved ahead as if an earlier machine's clock was fast
+    plans = spark.createDataFrame([("e", "A", 0.5), ("e", "B", 0.5)], PLAN_SCHEMA)
+    folder = tmp_path / "in"
+    folder.mkdir()
+    _write(spark.createDataFrame([("e", "u1", "A", 1.0), ("e", "u2", "B", 1.0)], EXPOSURE_SCHEMA), folder / "0.parquet")
+    _run(spark, folder, plans, tmp_path)
+    ahead = int((time.time() + 8) * 1e6)
+    spark.createDataFrame([(ahead,)], "latest long").write.mode("overwrite").parquet(
+        str(tmp_path / "counts_times" / "batch_id=0"))
+    _write(spark.createDataFrame([("e", "u1", "A", 1.0), ("e", "u3", "B", 0.0)], EXPOSURE_SCHEMA), folder / "1.parquet")
+    got = {(r.variant, r.users, r.conversions) for r in _run(spark, folder, plans, tmp_path).collect()}
+    assert time.time() * 1e6 > ahead
+    assert got == {("B", 2, 1)}
+
+
 def test_registered_job_equals_arm_summary(spark, sf_dir, out_dir):
     got = S.run_exposure_stream_counts(spark, sf_dir, out_dir).toPandas()
     expected = X.run_arm_summary(spark, sf_dir).toPandas()
