@@ -7,9 +7,10 @@ otherwise take 256.  Documents that meet in a table are candidates; every link i
 on the full shingle sets.
 
 Documents with equal sets are one class from the start, and one of them stands for all.  In
-a table, members are compared with one leader each, never all with all.  A second pass
-compares members that are still apart with random leaders of small parts of their group,
-which finds the links that the first leader could not show.
+a table, members are compared with one leader each, never all with all.  Where a leader and
+its members don't all agree, as with documents that only share a template, a second pass
+looks at what each member holds beyond its leader: members that share some of it meet again,
+without the template's other documents, and are compared with one that the leader wasn't like.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ SHINGLE_WORDS = 4
 SIMILAR_PERCENT = 80
 #: Keys on each side of the tensor, and MinHash values in each key.
 SIDE_KEYS, KEY_HASHES = 8, 2
-#: Members of a group part that share a random leader in the second pass.
-PART_MEMBERS = 8
+#: Shingles (those of the smallest hashes) that stand for what a member holds beyond its leader.
+REST_SHINGLES = 32
 #: Ids of candidates are broadcast to the scan of the texts up to this count (32 MB).
 BROADCAST_IDS = 2_000_000
 
@@ -84,20 +85,36 @@ def _sets(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     return stored(map_chunks(texts, collect, "node long, items binary").dropDuplicates(["node"]))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (leader, member) whose full sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (leader, member) with ``alike``, judged on their full sets, and ``rest``.
+
+    ``rest`` holds the smallest hashes of the member's shingles that the leader lacks.
+    """
     def compare(chunk: pa.RecordBatch) -> dict:
-        alike = []
+        alike, rest = [], []
         for ours, theirs in zip(chunk.column("items").to_pylist(), chunk.column("leader_items").to_pylist()):
             ours, theirs = np.frombuffer(ours, np.uint64), np.frombuffer(theirs, np.uint64)
-            common = int((theirs[np.minimum(np.searchsorted(theirs, ours), len(theirs) - 1)] == ours).sum())
+            shared = theirs[np.minimum(np.searchsorted(theirs, ours), len(theirs) - 1)] == ours
+            common = int(shared.sum())
             alike.append(100 * common >= percent * (len(ours) + len(theirs) - common))
-        return {"leader": chunk.column("leader").filter(pa.array(alike)),
-                "member": chunk.column("member").filter(pa.array(alike))}
+            rest.append(ours[~shared][:REST_SHINGLES].view(np.int64))
+        return {"leader": chunk.column("leader"), "member": chunk.column("member"), "alike": alike,
+                "rest": pa.array(rest, pa.list_(pa.int64()))}
 
     members = pairs.join(sets.withColumnRenamed("node", "member"), "member")
     both = members.join(sets.select(F.col("node").alias("leader"), F.col("items").alias("leader_items")), "leader")
-    return stored(map_chunks(both, compare, "leader long, member long", column="items"))
+    return stored(map_chunks(both, compare, "leader long, member long, alike boolean, rest array<long>", column="items"))
+
+
+def _led(groups: DataFrame) -> DataFrame:
+    """Distinct pairs of a group's leader and each other member, from rows of (key, node, leads).
+
+    The leader is the smallest node that ``leads``; a group without one has no pairs.
+    """
+    leaders = groups.groupBy("key").agg(F.min(F.when(F.col("leads"), F.col("node"))).alias("leader"),
+                                        F.count("*").alias("members")).where("members > 1 and leader is not null")
+    return groups.join(leaders, "key").where("leader != node").select(
+        F.least("leader", "node").alias("leader"), F.greatest("leader", "node").alias("member")).distinct()
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -142,26 +159,18 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, percent: in
     tables = classes.select("node", F.explode(F.expr(
         f"flatten(transform(slice(sides, 1, {SIDE_KEYS}), (a, i) -> "
         f"transform(slice(sides, {SIDE_KEYS + 1}, {SIDE_KEYS}), (b, j) -> xxhash64(i, j, a, b))))")).alias("key"))
-    groups = tables.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("members")).where("members > 1")
-    met = stored(tables.join(groups, "key").select("key", F.col("node").alias("member"), "leader", "members"))
-    pairs = met.where("leader < member").select("leader", "member").distinct()
-    sets = _sets(documents, met.select(F.col("member").alias("node")).distinct().join(
-        classes.select("node", "text_hash"), "node"), size)
-    links = _confirmed(pairs, sets, percent)
-    labels = connected(links)
-
-    labelled = met.join(labels.withColumnRenamed("node", "member"), "member", "left").select(
-        "key", "member", "leader", F.coalesce("label", "member").alias("label"),
-        F.pmod(F.xxhash64("member", "key"), F.ceil(F.col("members") / PART_MEMBERS)).alias("part"))
-    parts = labelled.groupBy("key", "part").agg(
-        F.min(F.struct(F.xxhash64("key", "member"), "member", "label")).alias("other"),
-        F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
-    apart = labelled.join(parts, ["key", "part"]).where(
-        "label != other.label and leader != member and leader != other.member").select(
-        F.least("member", "other.member").alias("leader"), F.greatest("member", "other.member").alias("member")).distinct()
-    more = _confirmed(apart, sets, percent)
-    if not more.isEmpty():
-        labels = connected(links.unionAll(more))
+    pairs = stored(_led(tables.withColumn("leads", F.lit(True))))
+    met = pairs.select(F.explode(F.array("leader", "member")).alias("node")).distinct()
+    sets = _sets(documents, met.join(classes.select("node", "text_hash"), "node"), size)
+    first = _compared(pairs, sets, percent)
+
+    divided = first.groupBy("leader").agg(F.min("alike").alias("agreed"), F.count("*").alias("members")).where(
+        "not agreed and members > 1").select("leader")
+    beyond = first.join(divided, "leader", "left_semi").select(
+        F.col("member").alias("node"), F.explode("rest").alias("key"), (~F.col("alike")).alias("leads")).groupBy(
+        "key", "node").agg(F.max("leads").alias("leads"))
+    second = _compared(_led(beyond).join(pairs, ["leader", "member"], "left_anti"), sets, percent)
+    labels = connected(first.unionAll(second).where("alike"))
 
     of_class = classes.join(labels, "node", "left").select(
         F.col("set_hash").alias("of_set"), F.col("n_shingles").alias("of_size"),

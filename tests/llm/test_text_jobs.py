@@ -237,6 +237,21 @@ def test_near_duplicates(spark, docs, empty):
         (0, True), (3, True), (3, True), (4, False), (5, True)]
 
 
+def test_near_duplicates_within_a_shared_template(spark):
+    """Pairs of near copies among many made-up texts that are alike by two thirds."""
+    draw, texts = random.Random(6), {}
+    template = [f"t{i}" for i in range(160)]
+    for i in range(0, 600, 2):
+        own = template + [f"u{i}-{j}" for j in range(40)]
+        copy = list(own)
+        for _ in range(4):
+            copy[draw.randrange(200)] = f"c{draw.random()}"
+        texts |= {i: " ".join(own), i + 1: " ".join(copy)}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = _by_id(near_duplicates.near_duplicates(frame))
+    assert {i: r.component_id for i, r in rows.items()} == {i: i - i % 2 for i in texts}
+
+
 def test_long_chains_are_connected(spark):
     links = spark.range(1, 70).select((F.col("id") - 1).alias("leader"), F.col("id").alias("member"))
     assert {(r.node, r.label) for r in near_duplicates.connected(links).collect()} == {(i, 0) for i in range(70)}
