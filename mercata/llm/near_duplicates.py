@@ -7,8 +7,8 @@ otherwise take 256.  Documents that meet in a table are candidates; every link i
 on the full shingle sets.
 
 Documents with equal sets are one class from the start, and one of them stands for all.  In
-a table, members are compared with one leader each, never all with all.  Where a leader and
-its members don't all agree, as with documents that only share a template, a second pass
+a table, members are compared with one leader each, never all with all.  Where the
+members of a leader are not all connected, as with documents that only share a template, a second pass
 looks at what each member holds beyond its leader: members that share some of it meet again,
 without the template's other documents, and are compared with one that the leader wasn't like.
 """
@@ -164,13 +164,17 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, percent: in
     sets = _sets(documents, met.join(classes.select("node", "text_hash"), "node"), size)
     first = _compared(pairs, sets, percent)
 
-    divided = first.groupBy("leader").agg(F.min("alike").alias("agreed"), F.count("*").alias("members")).where(
-        "not agreed and members > 1").select("leader")
+    labels = connected(first.where("alike"))
+    # members that are connected by now have no link to find
+    divided = first.join(labels.withColumnRenamed("node", "member"), "member", "left").groupBy("leader").agg(
+        F.min(F.coalesce("label", "member")).alias("least"), F.max(F.coalesce("label", "member")).alias("most")).where(
+        "least < most").select("leader")
     beyond = first.join(divided, "leader", "left_semi").select(
         F.col("member").alias("node"), F.explode("rest").alias("key"), (~F.col("alike")).alias("leads")).groupBy(
         "key", "node").agg(F.max("leads").alias("leads"))
     second = _compared(_led(beyond).join(pairs, ["leader", "member"], "left_anti"), sets, percent)
-    labels = connected(first.unionAll(second).where("alike"))
+    if not second.where("alike").isEmpty():
+        labels = connected(first.unionAll(second).where("alike"))
 
     of_class = classes.join(labels, "node", "left").select(
         F.col("set_hash").alias("of_set"), F.col("n_shingles").alias("of_size"),
