@@ -7,17 +7,18 @@ otherwise take 256.  Documents that meet in a table are candidates; every link i
 on the full shingle sets.
 
 Documents with equal sets are one class from the start, and one of them stands for all.  In
-a table, members are compared with one leader each, never all with all.  Where the
-members of a leader are not all connected, as with documents that only share a template, a second pass
-looks at what each member holds beyond its leader: members that share some of it meet again,
-without the template's other documents, and are compared with one that the leader wasn't like.
+a table, members are compared with one leader each, never all with all.  Where the members of
+a leader are not all connected, as with documents that only share a template, they meet again
+on their rarest shingles, as many as it takes for similar documents to have one in common:
+first with one document for each such shingle, then every two that are still apart.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercata.llm.text import Words, map_chunks, mix, read_documents, repeated, split_words, stored, windows
@@ -26,8 +27,6 @@ SHINGLE_WORDS = 4
 SIMILAR_PERCENT = 80
 #: Keys on each side of the tensor, and MinHash values in each key.
 SIDE_KEYS, KEY_HASHES = 8, 2
-#: Shingles (those of the smallest hashes) that stand for what a member holds beyond its leader.
-REST_SHINGLES = 32
 #: Ids of candidates are broadcast to the scan of the texts up to this count (32 MB).
 BROADCAST_IDS = 2_000_000
 
@@ -86,35 +85,59 @@ def _sets(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (leader, member) with ``alike``, judged on their full sets, and ``rest``.
-
-    ``rest`` holds the smallest hashes of the member's shingles that the leader lacks.
-    """
+    """Pairs (leader, member) with ``alike``, judged on their full sets."""
     def compare(chunk: pa.RecordBatch) -> dict:
-        alike, rest = [], []
+        alike = []
         for ours, theirs in zip(chunk.column("items").to_pylist(), chunk.column("leader_items").to_pylist()):
             ours, theirs = np.frombuffer(ours, np.uint64), np.frombuffer(theirs, np.uint64)
-            shared = theirs[np.minimum(np.searchsorted(theirs, ours), len(theirs) - 1)] == ours
-            common = int(shared.sum())
+            common = int((theirs[np.minimum(np.searchsorted(theirs, ours), len(theirs) - 1)] == ours).sum())
             alike.append(100 * common >= percent * (len(ours) + len(theirs) - common))
-            rest.append(ours[~shared][:REST_SHINGLES].view(np.int64))
-        return {"leader": chunk.column("leader"), "member": chunk.column("member"), "alike": alike,
-                "rest": pa.array(rest, pa.list_(pa.int64()))}
+        return {"leader": chunk.column("leader"), "member": chunk.column("member"), "alike": alike}
 
     members = pairs.join(sets.withColumnRenamed("node", "member"), "member")
     both = members.join(sets.select(F.col("node").alias("leader"), F.col("items").alias("leader_items")), "leader")
-    return stored(map_chunks(both, compare, "leader long, member long, alike boolean, rest array<long>", column="items"))
+    return stored(map_chunks(both, compare, "leader long, member long, alike boolean", column="items"))
 
 
 def _led(groups: DataFrame) -> DataFrame:
-    """Distinct pairs of a group's leader and each other member, from rows of (key, node, leads).
+    """Distinct pairs of a group's smallest node and each other member, from rows of (key, node)."""
+    leaders = groups.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("members")).where("members > 1")
+    return groups.join(leaders, "key").where("leader != node").select("leader", F.col("node").alias("member")).distinct()
+
 
-    The leader is the smallest node that ``leads``; a group without one has no pairs.
+def _rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Shingles (key, node, label, size, left) on which similar ``members`` (node, label) meet.
+
+    Only shingles that several labels hold can link two of them.  All documents have these in
+    one order, rare ones first, and ``left`` counts a document's from this one to the last.
+    What two documents share begins with their first common shingle, so it is at most what
+    either has left there; shingles with too little left for any link are not needed.
     """
-    leaders = groups.groupBy("key").agg(F.min(F.when(F.col("leads"), F.col("node"))).alias("leader"),
-                                        F.count("*").alias("members")).where("members > 1 and leader is not null")
-    return groups.join(leaders, "key").where("leader != node").select(
-        F.least("leader", "node").alias("leader"), F.greatest("leader", "node").alias("member")).distinct()
+    def spread(chunk: pa.RecordBatch) -> dict:
+        sizes = pc.binary_length(chunk.column("items")).to_numpy() // 8
+        return {"key": np.frombuffer(b"".join(chunk.column("items").to_pylist()), np.int64),
+                "node": np.repeat(chunk.column("node").to_numpy(), sizes),
+                "label": np.repeat(chunk.column("label").to_numpy(), sizes), "size": np.repeat(sizes, sizes)}
+
+    holders, own = Window.partitionBy("key"), Window.partitionBy("node").orderBy(F.desc("holders"), "key")
+    shingles = map_chunks(sets.join(members, "node"), spread, "key long, node long, label long, size long", column="items")
+    held = shingles.select("*", F.count("*").over(holders).alias("holders"), F.min("label").over(holders).alias("least"),
+                           F.max("label").over(holders).alias("most")).where("least < most")
+    return stored(held.select("key", "node", "label", "size", F.row_number().over(own).alias("left")).where(
+        f"100 * left >= {percent} * size"))
+
+
+def _meeting(some: DataFrame, others: DataFrame, percent: int, also: str = "true") -> DataFrame:
+    """Distinct pairs that share a rare shingle, have different labels and may be similar."""
+    enough = f"{100 + percent} * least(a.left, b.left) >= {percent} * (a.size + b.size)"
+    return some.alias("a").join(others.alias("b"), F.expr(
+        f"a.key = b.key and a.label != b.label and {enough} and ({also})")).selectExpr(
+        "least(a.node, b.node) as leader", "greatest(a.node, b.node) as member").distinct()
+
+
+def _labelled(nodes: DataFrame, labels: DataFrame) -> DataFrame:
+    """``nodes`` with their labels; a node that is linked with none is its own."""
+    return nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -159,22 +182,31 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, percent: in
     tables = classes.select("node", F.explode(F.expr(
         f"flatten(transform(slice(sides, 1, {SIDE_KEYS}), (a, i) -> "
         f"transform(slice(sides, {SIDE_KEYS + 1}, {SIDE_KEYS}), (b, j) -> xxhash64(i, j, a, b))))")).alias("key"))
-    pairs = stored(_led(tables.withColumn("leads", F.lit(True))))
+    pairs = stored(_led(tables))
     met = pairs.select(F.explode(F.array("leader", "member")).alias("node")).distinct()
     sets = _sets(documents, met.join(classes.select("node", "text_hash"), "node"), size)
-    first = _compared(pairs, sets, percent)
+    compared = _compared(pairs, sets, percent)
+    labels = connected(compared.where("alike"))
 
-    labels = connected(first.where("alike"))
     # members that are connected by now have no link to find
-    divided = first.join(labels.withColumnRenamed("node", "member"), "member", "left").groupBy("leader").agg(
-        F.min(F.coalesce("label", "member")).alias("least"), F.max(F.coalesce("label", "member")).alias("most")).where(
-        "least < most").select("leader")
-    beyond = first.join(divided, "leader", "left_semi").select(
-        F.col("member").alias("node"), F.explode("rest").alias("key"), (~F.col("alike")).alias("leads")).groupBy(
-        "key", "node").agg(F.max("leads").alias("leads"))
-    second = _compared(_led(beyond).join(pairs, ["leader", "member"], "left_anti"), sets, percent)
-    if not second.where("alike").isEmpty():
-        labels = connected(first.unionAll(second).where("alike"))
+    members = _labelled(compared.select("leader", F.col("member").alias("node")), labels)
+    divided = members.groupBy("leader").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
+    rare = _rare_shingles(members.join(divided, "leader", "left_semi").select("node", "label").distinct(), sets, percent)
+    # the document with the least besides the common part is like most that any other is like
+    leaders = rare.groupBy("key").agg(F.max(F.struct(
+        (F.col("left") / F.col("size")).alias("share"), "node", "label", "size", "left")).alias("first")).select("key", "first.*")
+    found = _compared(_meeting(leaders, rare, percent).join(compared, ["leader", "member"], "left_anti"), sets, percent)
+    compared = compared.unionAll(found)
+    if not found.where("alike").isEmpty():
+        labels = connected(compared.where("alike"))
+        rare = _labelled(rare.drop("label"), labels)
+
+    # pairs within a key's largest class are never formed
+    rare = rare.withColumn("main", F.mode("label").over(Window.partitionBy("key")))
+    apart = _meeting(rare.where("label != main"), rare, percent, "b.label = a.main or a.node < b.node")
+    found = _compared(apart.join(compared, ["leader", "member"], "left_anti"), sets, percent)
+    if not found.where("alike").isEmpty():
+        labels = connected(compared.unionAll(found).where("alike"))
 
     of_class = classes.join(labels, "node", "left").select(
         F.col("set_hash").alias("of_set"), F.col("n_shingles").alias("of_size"),

@@ -252,6 +252,15 @@ def test_near_duplicates_within_a_shared_template(spark):
     assert {i: r.component_id for i, r in rows.items()} == {i: i - i % 2 for i in texts}
 
 
+def test_near_duplicates_that_are_little_more_than_a_shared_passage(spark):
+    """Two made-up near copies whose whole passage many longer texts hold too."""
+    passage = [f"p{i}" for i in range(103)]
+    texts = {i: passage + [f"u{i}-{j}" for j in range(43 if i < 200 else 3)] for i in range(202)}
+    frame = spark.createDataFrame([(i, " ".join(words)) for i, words in texts.items()], "doc_id long, text string")
+    rows = _by_id(near_duplicates.near_duplicates(frame))
+    assert {i: r.component_id for i, r in rows.items()} == {i: min(i, 200) for i in texts}
+
+
 def test_long_chains_are_connected(spark):
     links = spark.range(1, 70).select((F.col("id") - 1).alias("leader"), F.col("id").alias("member"))
     assert {(r.node, r.label) for r in near_duplicates.connected(links).collect()} == {(i, 0) for i in range(70)}
