@@ -261,6 +261,16 @@ def test_near_duplicates_that_are_little_more_than_a_shared_passage(spark):
     assert {i: r.component_id for i, r in rows.items()} == {i: min(i, 200) for i in texts}
 
 
+def test_long_near_copies_close_to_the_threshold(spark):
+    """Made-up pairs alike by 0.81 that share 10 of their 117 shingles outside a common template."""
+    template, texts = [f"t{i}" for i in range(903)], {}
+    for i in range(400):
+        texts[i] = " ".join(template + [f"q{i // 2}-{j}" for j in range(10)] + [f"u{i}-{j}" for j in range(107)])
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = _by_id(near_duplicates.near_duplicates(frame))
+    assert {i: r.component_id for i, r in rows.items()} == {i: i - i % 2 for i in texts}
+
+
 def test_long_chains_are_connected(spark):
     links = spark.range(1, 70).select((F.col("id") - 1).alias("leader"), F.col("id").alias("member"))
     assert {(r.node, r.label) for r in near_duplicates.connected(links).collect()} == {(i, 0) for i in range(70)}
