@@ -168,6 +168,16 @@ def test_source_mix(docs, empty):
     assert mixing.mix(docs).columns == docs.columns and mixing.fair_queue(empty).count() == 0
 
 
+def test_mix_amounts_are_those_of_the_queue_sorted_by_finish_time(docs):
+    rows = mixing.fair_queue(docs).collect()
+    targets = {r.source: r.target for r in rows}
+    words = sorted(((r.queued + r.source_size * i + n) / r.target, r.doc_id)
+                   for r in rows for i in range(mixing.MAX_PASSES) for n in range(1, r.size + 1))
+    taken = Counter(doc_id for _, doc_id in words[:round(sum(targets.values()))])
+    # a source's last word may fall on either side of the cut
+    assert sum(abs(taken[r.doc_id] - r.taken) for r in rows) <= len(targets)
+
+
 def test_pairs_are_summed_in_linear_time():
     draw = np.random.default_rng(1)
     model = quality_model.FactorisationMachine(0.3, draw.random(6), draw.random((6, 3)), np.zeros(6), np.ones(6))
