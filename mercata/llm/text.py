@@ -35,10 +35,10 @@ def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
 
-def stored(frame: DataFrame) -> DataFrame:
+def stored(frame: DataFrame, **options: object) -> DataFrame:
     """``frame`` written to the shared folder and read from there, so that it is computed once."""
     path = f"{output_root(frame.sparkSession)}/steps/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    frame.write.options(**options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
