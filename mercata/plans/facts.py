@@ -18,17 +18,10 @@ from pyspark.sql import functions as F
 
 from mercata.functions.dates import utc_date, whole_days_between
 from mercata.sources.raw import RawTables
+from mercata.sources.schemas import ORDER_FACTS_SCHEMA
 from mercata.sources.tables import output_root, write_table
 
-ORDER_FACT_COLUMNS = [
-    "order_id", "customer_id", "customer_unique_id", "customer_city", "customer_state",
-    "order_status", "order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
-    "order_delivered_customer_date", "order_estimated_delivery_date", "order_purchase_date",
-    "delivery_days", "delivery_delay_days", "item_count", "distinct_product_count",
-    "distinct_seller_count", "merchandise_value", "freight_value", "total_item_value",
-    "total_payment_value", "payment_record_count", "max_payment_installments",
-    "payment_type_count", "primary_payment_type", "payment_item_difference",
-]
+ORDER_FACT_COLUMNS = ORDER_FACTS_SCHEMA.fieldNames()
 
 ITEM_FACT_COLUMNS = [
     "order_id", "order_item_id", "product_id", "seller_id", "customer_unique_id", "order_status",

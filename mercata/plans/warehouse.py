@@ -15,7 +15,8 @@ Scale notes:
   recomputing the joins of the raw tables; the row counts of its report are
   observed during the writes.
 * The incremental merge picks the new orders first and summarises only their
-  lines and payments.
+  lines and payments.  The fact table is kept in one part a purchase month, so
+  only the months of new orders are read and replaced.
 * ``merge_new_orders`` is an anti-join of the target on the new order ids plus
   a union: one shuffle on ``order_id`` (AQE broadcasts the new side when it is
   small), never a full rewrite through one task.
@@ -27,7 +28,7 @@ import datetime as dt
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -35,6 +36,7 @@ from mercata.plans import cohorts, customers, monthly
 from mercata.plans.facts import (
     ORDER_FACT_COLUMNS,
     customer_dimension,
+    order_facts,
     order_header,
     order_item_facts,
     order_item_summary,
@@ -44,9 +46,19 @@ from mercata.plans.facts import (
     with_summaries,
 )
 from mercata.plans.quality import mart_column_checks, mart_report, raw_table_checks
+from mercata.session import cut_lineage
 from mercata.sources.raw import RawTables, read_raw_csv
-from mercata.sources.schemas import MARKETPLACE_TABLES
-from mercata.sources.tables import current_path, output_root, publish_all, write_table, write_version
+from mercata.sources.schemas import MARKETPLACE_TABLES, ORDER_FACTS_SCHEMA
+from mercata.sources.tables import (
+    WHOLE,
+    Tables,
+    output_root,
+    publish_all,
+    update,
+    write_parts,
+    write_table,
+    write_version,
+)
 
 LOAD_REPORT_SCHEMA = StructType([
     StructField("table_name", StringType(), False),
@@ -165,11 +177,6 @@ def warehouse_build(raw: RawTables, root: str, cutoff=cohorts.DEFAULT_CUTOFF) ->
 
 # --- incremental order facts -------------------------------------------------------------------
 
-INCREMENTAL_COLUMNS = [
-    "order_id", "order_status", "order_purchase_timestamp", "total_item_value", "total_payment_value",
-]
-
-
 def new_orders(candidates: DataFrame, target: DataFrame, lookback_days: int = 0) -> DataFrame:
     """Candidate rows purchased after the target's latest purchase.
 
@@ -193,14 +200,25 @@ def merge_new_orders(target: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def incremental_facts(orders: DataFrame, raw: RawTables) -> DataFrame:
-    """Order-fact columns that the merge maintains, from the lines and payments of ``orders`` only."""
+    """Order facts of ``orders``, made from their own lines and payments only."""
     ids = orders.select("order_id")
-    facts = with_summaries(
-        orders,
-        order_item_summary(raw.order_lines.join(ids, "order_id", "left_semi")),
-        order_payment_summary(raw.order_payments.join(ids, "order_id", "left_semi")),
-    )
-    return facts.select(*INCREMENTAL_COLUMNS)
+    return order_facts(orders, raw.buyer_accounts, raw.order_lines.join(ids, "order_id", "left_semi"),
+                       raw.order_payments.join(ids, "order_id", "left_semi"))
+
+
+def month_part() -> Column:
+    """Name of the part of the order facts that holds a row: its purchase month, or 'none'."""
+    return F.coalesce(F.date_format("order_purchase_date", "yyyy-MM"), F.lit("none"))
+
+
+def write_months(facts: DataFrame, root: str, table: str) -> dict[str, str]:
+    return write_parts(facts.withColumn("purchase_month", month_part()), root, table, "purchase_month")
+
+
+def month_parts(tables: Tables, table: str) -> dict[str, str]:
+    """Folders of the order facts by month; a table that was written as a whole is split once."""
+    parts = tables.parts.get(table, {})
+    return write_months(tables.read(table), tables.root, table) if WHOLE in parts else parts
 
 
 def order_facts_incremental(raw: RawTables, root: str, table: str = "order_facts",
@@ -208,15 +226,24 @@ def order_facts_incremental(raw: RawTables, root: str, table: str = "order_facts
     """Merge the new orders of ``raw`` into the published ``table`` under ``root`` and publish the result.
 
     A table that was never published counts as empty, so the first run loads
-    everything.  The merged rows go to a new version folder and are published
-    only after the write completed.
+    everything.  Months without new orders are neither read nor written: an order keeps
+    its purchase time, so the row it replaces lies in the same month.  ``warehouse_refresh``
+    takes in changes of any kind.  Two merges at once lose and repeat nothing.
     """
-    path = current_path(raw.spark, root, table)
-    if path is None:
-        return write_table(incremental_facts(raw.shop_orders, raw), root, table)
-    target = raw.spark.read.parquet(path).select(*INCREMENTAL_COLUMNS)
-    arrived = new_orders(raw.shop_orders, target, lookback_days)
-    return write_table(merge_new_orders(target, incremental_facts(arrived, raw)), root, table)
+    def merge(tables: Tables) -> dict[str, dict[str, str]]:
+        parts = month_parts(tables, table)
+        held = Tables(tables.spark, root, parts={table: parts})
+        last = max((month for month in parts if month != "none"), default="none")
+        arrived = new_orders(raw.shop_orders, held.read(table, ORDER_FACTS_SCHEMA, [last]), lookback_days)
+        fresh = cut_lineage(incremental_facts(arrived, raw))
+        months = [row[0] for row in fresh.select(month_part()).distinct().collect()]
+        if not months:
+            return {} if parts == tables.parts.get(table) else {table: parts}
+        merged = merge_new_orders(held.read(table, ORDER_FACTS_SCHEMA, months), fresh)
+        return {table: parts | write_months(merged, root, table)}
+
+    tables = update(raw.spark, root, [table], merge)
+    return tables.read(table, ORDER_FACTS_SCHEMA) if table in tables else raw.spark.createDataFrame([], ORDER_FACTS_SCHEMA)
 
 
 # --- jobs over a raw folder --------------------------------------------------------------------

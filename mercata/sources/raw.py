@@ -62,6 +62,12 @@ class RawTables:
         self.base_dir = base_dir
         self._cache: dict[str, DataFrame] = {}
 
+    def replace(self, **tables: DataFrame) -> RawTables:
+        """The same tables, but for those given."""
+        other = RawTables(self.spark, self.base_dir)
+        other._cache = self._cache | {name: check_schema(df, name) for name, df in tables.items()}
+        return other
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_raw(self.spark, self.base_dir, name)

@@ -86,3 +86,14 @@ FX_RATES_SCHEMA = StructType([
     StructField("ingested_at", T, False),
     StructField("source", S, False),
 ])
+
+#: The order fact table: an order with its buyer, delivery timings, and line and payment summaries.
+ORDER_FACTS_SCHEMA = _schema(
+    ("order_id", S), ("customer_id", S), ("customer_unique_id", S), ("customer_city", S), ("customer_state", S),
+    ("order_status", S), ("order_purchase_timestamp", T), ("order_approved_at", T), ("order_delivered_carrier_date", T),
+    ("order_delivered_customer_date", T), ("order_estimated_delivery_date", T), ("order_purchase_date", DateType()),
+    ("delivery_days", L), ("delivery_delay_days", L), ("item_count", L), ("distinct_product_count", L),
+    ("distinct_seller_count", L), ("merchandise_value", D), ("freight_value", D), ("total_item_value", D),
+    ("total_payment_value", D), ("payment_record_count", L), ("max_payment_installments", L),
+    ("payment_type_count", L), ("primary_payment_type", S), ("payment_item_difference", D),
+)

@@ -8,10 +8,12 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from frames import assert_same_rows
 from mercata.plans import warehouse as W
-from mercata.sources.raw import SchemaMismatch
+from mercata.plans.facts import build_order_facts
+from mercata.sources.raw import RawTables, SchemaMismatch
 from mercata.sources.schemas import MARKETPLACE_TABLES, RAW_SCHEMAS
-from mercata.sources.tables import current_path, read_table
+from mercata.sources.tables import current_path, current_tables, read_table, write_table
 
 ORDER_SCHEMA = ("order_id string, order_status string, order_purchase_timestamp timestamp, "
                 "total_item_value double, total_payment_value double")
@@ -81,7 +83,7 @@ def test_clean_tables_are_published_together(spark, tmp_path, out_dir):
     assert all(r.published for r in report)
     assert all(current_path(spark, out_dir, r.table_name) == r.path for r in report)
     assert read_table(spark, out_dir, "order_facts").count() == 2
-    assert spark.read.parquet(f"{out_dir}/_published").select("published_at").distinct().count() == 1
+    assert set(current_tables(spark, out_dir).changed.values()) == {1}
 
 
 def test_a_broken_mart_blocks_publication(spark, tmp_path, out_dir):
@@ -119,3 +121,42 @@ def test_incremental_job_twice_gives_the_same_table(spark, sf_dir, out_dir):
     second = W.run_order_facts_incremental(spark, sf_dir, out_dir).toPandas()
     assert len(first) == len(second) == first["order_id"].nunique()
     assert sorted(first["order_id"]) == sorted(second["order_id"])
+
+
+def test_merge_keeps_all_columns_and_leaves_other_months_alone(spark, sf_dir, out_dir):
+    """New orders of two months arrive at a table that a full build wrote, under its own name."""
+    raw, cutoff = RawTables(spark, sf_dir), dt.datetime(2018, 7, 10, tzinfo=dt.timezone.utc)
+    until = raw.replace(shop_orders=raw.shop_orders.where(F.col("order_purchase_timestamp") < F.lit(cutoff)))
+    write_table(build_order_facts(until), out_dir, "order_facts")
+    W.order_facts_incremental(until, out_dir)
+    before = current_tables(spark, out_dir).parts["order_facts"]
+    merged = W.order_facts_incremental(raw, out_dir)
+    assert_same_rows(merged.toPandas(), build_order_facts(raw).toPandas(), key=["order_id"])
+    after = current_tables(spark, out_dir).parts["order_facts"]
+    assert {month for month in after if after[month] != before.get(month)} == {
+        month for month in after if "2018-07" <= month < "none"}
+    number = current_tables(spark, out_dir).number
+    W.order_facts_incremental(raw, out_dir)
+    assert current_tables(spark, out_dir).number == number
+
+
+def test_merges_at_once_lose_and_repeat_nothing(spark, sf_dir, out_dir, monkeypatch):
+    """A second merge, of later orders, is committed while the first is still at work."""
+    raw = RawTables(spark, sf_dir)
+
+    def until(year, month):
+        end = dt.datetime(year, month, 1, tzinfo=dt.timezone.utc)
+        return raw.replace(shop_orders=raw.shop_orders.where(F.col("order_purchase_timestamp") < F.lit(end)))
+
+    W.order_facts_incremental(until(2018, 1), out_dir)
+    merge, others = W.merge_new_orders, [until(2018, 3)]
+
+    def interrupted(target, new):
+        if others:
+            W.order_facts_incremental(others.pop(), out_dir)
+        return merge(target, new)
+
+    monkeypatch.setattr(W, "merge_new_orders", interrupted)
+    W.order_facts_incremental(until(2018, 2), out_dir)
+    expected = until(2018, 3).shop_orders.select("order_id").toPandas()
+    assert sorted(read_table(spark, out_dir, "order_facts").toPandas()["order_id"]) == sorted(expected["order_id"])
