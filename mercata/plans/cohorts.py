@@ -86,23 +86,25 @@ def customer_cohorts(activity: DataFrame) -> DataFrame:
     )
 
 
-def cohort_retention(activity: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
-    """Dense cohort x month grid to the cutoff with size, retained persons and rate.
-
-    Refuses a cutoff that is not a month end before anything is planned.
-
-    Every member is active in their cohort month, so a cohort's size is its
-    retained count at age 0: sizes and retained counts come from one
-    aggregation of the activity (one scan, one shuffle), not two.
-    """
+def retained_customers(activity: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Active persons by cohort month and activity month, both up to the cutoff."""
     cutoff = parse_month_end(cutoff)
-    cutoff_month = cutoff.replace(day=1)
     tagged = with_cohort(activity).where(F.col("cohort_month") <= F.lit(cutoff))
-    retained = (
+    return (
         tagged.where(F.col("activity_month") <= F.lit(cutoff))
         .groupBy("cohort_month", "activity_month")
         .agg(F.count(F.lit(1)).alias("retained_customers"))
     )
+
+
+def retention_grid(retained: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Dense cohort x month grid to the cutoff from the counts of ``retained_customers``.
+
+    Every member is active in their cohort month, so a cohort's size is its
+    retained count at age 0: sizes and retained counts come from one
+    aggregation of the activity (one scan, one shuffle), not two.
+    """
+    cutoff_month = parse_month_end(cutoff).replace(day=1)
     # The size is spread over the cohort's (few, aggregated) rows by a window, so
     # the age-0 filter stays above the aggregation and both uses share its exchange.
     at_start = F.when(F.col("activity_month") == F.col("cohort_month"), F.col("retained_customers"))
@@ -131,6 +133,14 @@ def cohort_retention(activity: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     )
 
 
+def cohort_retention(activity: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Dense cohort x month grid to the cutoff with size, retained persons and rate.
+
+    Refuses a cutoff that is not a month end before anything is planned.
+    """
+    return retention_grid(retained_customers(activity, cutoff), cutoff)
+
+
 def repeat_behavior(activity: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Per-person repeat purchase behaviour through the cutoff.
 
