@@ -15,6 +15,8 @@ from mercata.sources.tables import new_version_path, publish
 
 #: Quotes are doubled inside quoted values, and white space belongs to the value.
 _EXACT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: How values are read: the mark for an empty field is one that no text holds, so that a quoted empty string differs from it.
+EXACT_VALUES = {**_EXACT, "nullValue": "\u0001", "emptyValue": ""}
 
 
 def export_csv(df: DataFrame, root: str, name: str, key: list[str]) -> str:
@@ -36,11 +38,8 @@ def read_exact_csv(spark: SparkSession, path: str, schema: StructType, **options
     """Read CSV files with their declared types; empty fields become NULL, ``""`` an empty text."""
     return (
         spark.read.schema(schema)
-        .options(**_EXACT)
+        .options(**EXACT_VALUES)
         .option("multiLine", True)
-        # the reader's own mark for an empty field, so that a quoted empty string differs from it
-        .option("nullValue", "\u0001")
-        .option("emptyValue", "")
         .options(**options)
         .csv(path)
     )

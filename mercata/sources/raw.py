@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from mercata.sources.export import read_exact_csv
 from mercata.sources.schemas import RAW_SCHEMAS
+from mercata.sources.split_csv import read_split_csv
 
 
 class SchemaMismatch(ValueError):
@@ -51,7 +51,7 @@ def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     A header that differs from the declared columns or a malformed value fails the
     read instead of turning into NULLs.  An empty field is NULL, ``""`` an empty text.
     """
-    return read_exact_csv(spark, path, RAW_SCHEMAS[name], enforceSchema=False, mode="FAILFAST")
+    return read_split_csv(spark, path, RAW_SCHEMAS[name])
 
 
 class RawTables:
