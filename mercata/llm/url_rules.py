@@ -2,17 +2,19 @@
 
 URLs that a hand-written rule decides are the labelled examples.  Frequent-pattern mining
 finds the token combinations of host and path that go with one verdict often enough
-(support) and almost always (confidence).  A mined rule is indexed under its rarest token;
-a URL only meets the rules filed under one of its own tokens, and fires those whose tokens
-it holds completely.
+(support) and almost always (confidence).  Tokens that always occur together are mined as one
+item, or a single deep path would have more combinations than can be listed; any of them then
+stands for the item.  A mined rule is indexed under its rarest item; a URL only meets the rules
+filed under one of its own items, and fires those whose items it holds completely.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ALLOW, BLOCK = "allow", "block"
@@ -54,17 +56,35 @@ def _tokens(host: Column, path: Column) -> Column:
     return F.array_sort(F.filter(F.array_distinct(F.concat(labels, names)), lambda x: x.rlike(r":.*[^0-9]")))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
+def merge_tokens(labelled: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """The frequent tokens of ``labelled`` (tokens), each with its item: the first token found in exactly the same rows.
+
+    Rows are told apart by hashes of their tokens, whose halves are summed on their own so
+    that the sums can't overflow.
+    """
+    least = max(1, math.ceil(min_support * labelled.count() - 1e-9))
+    rows = labelled.select(F.xxhash64("tokens").alias("row"), F.explode("tokens").alias("token"))
+    places = rows.groupBy("token").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("row").bitwiseAND(F.lit(0xFFFFFFFF))).alias("low"),
+        F.sum(F.shiftrightunsigned("row", 32)).alias("high")).where(F.col("n") >= least)
+    return places.select("token", F.min("token").over(Window.partitionBy("n", "low", "high")).alias("item"))
+
+
+def mine_rules(labelled: DataFrame, items: DataFrame, min_support: float = MIN_SUPPORT,
                min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Rules (tokens, mined_verdict, confidence, support, anchor) from rows of (tokens, verdict)."""
-    baskets = labelled.select(F.concat("tokens", F.array(F.concat(F.lit("="), "verdict"))).alias("items"))
+    """Rules (items, mined_verdict, confidence, support, anchor) from rows of (tokens, verdict) and items by token."""
+    numbered = labelled.withColumn("row", F.monotonically_increasing_id())
+    found = numbered.select("row", "verdict", F.explode_outer("tokens").alias("token")).join(
+        items.where("token = item"), "token", "left")
+    baskets = found.groupBy("row", "verdict").agg(F.collect_set("item").alias("held")).select(
+        F.concat("held", F.array(F.concat(F.lit("="), "verdict"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     singles = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("anchor"), "freq")
     rules = model.associationRules.where(F.startswith(F.col("consequent")[0], F.lit("="))).select(
-        F.array_sort("antecedent").alias("tokens"), F.expr("substr(consequent[0], 2)").alias("mined_verdict"),
+        F.array_sort("antecedent").alias("items"), F.expr("substr(consequent[0], 2)").alias("mined_verdict"),
         "confidence", "support")
-    rarest = rules.select("*", F.explode("tokens").alias("anchor")).join(singles, "anchor")
-    return rarest.groupBy("tokens", "mined_verdict", "confidence", "support").agg(
+    rarest = rules.select("*", F.explode("items").alias("anchor")).join(singles, "anchor")
+    return rarest.groupBy("items", "mined_verdict", "confidence", "support").agg(
         F.min_by("anchor", F.struct("freq", "anchor")).alias("anchor"))
 
 
@@ -76,28 +96,31 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, min_s
     then support, then most tokens; a URL that no rule fits is allowed.  Every input row
     comes back once, repeated rows alike.  A null URL, or one without ``://``, has an empty
     host and path and is allowed.  Without labelled URLs nothing is mined.  Columns named
-    like an added one are replaced.
+    like an added one are replaced, all others kept.
     """
     added = ("host", "path", "rule", "verdict", "mined_tokens")
-    host, path = _host_and_path(F.col("url"))
-    parsed = pages.drop(*added).withColumns({"host": host, "path": path}).withColumns({
+    kept = [c for c in pages.columns if c not in added]
+    host, path = _host_and_path(F.col("page.url"))
+    parsed = pages.select(F.struct(*kept).alias("page")).withColumns({"host": host, "path": path}).withColumns({
         "chosen": _longest_rule(F.col("host"), F.col("path"), rules), "tokens": _tokens(F.col("host"), F.col("path"))})
-    mined = mine_rules(parsed.where("chosen is not null").select("tokens", "chosen.verdict"),
-                       min_support, min_confidence)
+    labelled = parsed.where("chosen is not null").select("tokens", "chosen.verdict")
+    items = merge_tokens(labelled, min_support)
+    mined = mine_rules(labelled, items, min_support, min_confidence)
     # equal token sets share their verdict, so a host with many pages is judged once
-    open_sets = parsed.where("chosen is null").select("tokens").distinct()
+    open_sets = parsed.where("chosen is null").select(F.col("tokens").alias("held")).distinct()
+    known = open_sets.select("held", F.explode("held").alias("token")).join(items, "token").groupBy("held").agg(
+        F.collect_list(F.struct("item", "token")).alias("known"))
+    tokens = F.array_sort(F.transform(F.filter("known", lambda x: F.array_contains("items", x["item"])), lambda x: x["token"]))
     fired = (
-        open_sets.select(F.col("tokens").alias("held"), F.explode("tokens").alias("anchor"))
-        .join(mined, "anchor").where(F.size(F.array_except("tokens", "held")) == 0)
+        known.select("*", F.explode(F.array_distinct("known.item")).alias("anchor"))
+        .join(mined, "anchor").where(F.size(F.array_except("items", "known.item")) == 0).withColumn("tokens", tokens)
         .groupBy("held").agg(F.max_by(
             F.struct("mined_verdict", "tokens"),
             F.struct("confidence", "support", F.size("tokens"), "mined_verdict", "tokens")).alias("best"))
     )
-    return parsed.join(fired, (F.col("tokens") == F.col("held")) & F.col("chosen").isNull(), "left").withColumns({
-        "rule": F.col("chosen.rule"),
-        "verdict": F.coalesce("chosen.verdict", "best.mined_verdict", F.lit(ALLOW)),
-        "mined_tokens": F.col("best.tokens"),
-    }).drop("chosen", "tokens", "held", "best")
+    return parsed.join(fired, (F.col("tokens") == F.col("held")) & F.col("chosen").isNull(), "left").select(
+        *[F.col("page")[c].alias(c) for c in kept], "host", "path", F.col("chosen.rule").alias("rule"),
+        F.coalesce("chosen.verdict", "best.mined_verdict", F.lit(ALLOW)).alias("verdict"), F.col("best.tokens").alias("mined_tokens"))
 
 
 def run_url_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
