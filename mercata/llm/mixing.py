@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercata.llm.text import read_documents
+from mercata.llm.text import keep_columns, read_documents
 
 WEIGHTS = (3, 1, 2)
 BUDGET_SHARE = 1.5
@@ -92,12 +92,14 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget_share
     A document comes once for each pass that takes at least half of it; the others fall
     beyond the budget.  Documents without words are not part of the mix.
     """
-    queue = fair_queue(documents, weights, budget_share, max_passes, seed)
-    passes = queue.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(max_passes - 1))))
-    end = F.col("queued") + F.col("source_size") * F.col("pass") + F.col("size")
-    timed = passes.where((F.col("size") > 0) & (F.col("target") > 0)).withColumn(
-        "finish", end / F.col("target")).where(end - F.col("size") / 2 <= F.col("target"))
-    return timed.orderBy("finish", "source", "doc_id").select(*documents.columns)
+    def queue(rows: DataFrame) -> DataFrame:
+        passes = fair_queue(rows, weights, budget_share, max_passes, seed).withColumn(
+            "pass", F.explode(F.sequence(F.lit(0), F.lit(max_passes - 1))))
+        end = F.col("queued") + F.col("source_size") * F.col("pass") + F.col("size")
+        return passes.where((F.col("size") > 0) & (F.col("target") > 0)).withColumn(
+            "finish", end / F.col("target")).where(end - F.col("size") / 2 <= F.col("target")).orderBy("finish", "source", "doc_id")
+
+    return keep_columns(documents, ["doc_id", "text", "source"], queue)
 
 
 def run_source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -21,13 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercata.llm.text import Words, map_chunks, mix, read_documents, repeated, split_words, stored, windows
+from mercata.llm.text import (Words, keep_columns, map_chunks, mix, read_documents, repeated, split_words, stored,
+                              windows)
 
 SHINGLE_WORDS = 4
 SIMILAR_PERCENT = 80
 #: Keys on each side of the tensor, and MinHash values in each key.
 SIDE_KEYS, KEY_HASHES = 8, 2
-#: Ids of candidates are broadcast to the scan of the texts up to this count (32 MB).
+#: Ids of candidates are broadcast to the scan of the texts up to this count (about 270 MB in memory).
 BROADCAST_IDS = 2_000_000
 
 _RANDOM = np.random.default_rng(3).integers(1, 2**63, (2, 2 * SIDE_KEYS * KEY_HASHES), dtype=np.uint64)
@@ -219,13 +220,19 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, percent: in
 
 
 def drop_near_duplicates(documents: DataFrame, size: int = 5, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """``documents`` with one document left of each group of near duplicates, all columns kept."""
-    gone = near_duplicates(documents, size, percent).where("not kept").select(
-        F.col("doc_id").alias("gone_id"), F.col("row_hash").alias("gone_hash")).distinct()
-    if gone.count() <= BROADCAST_IDS:
-        gone = F.broadcast(gone)
-    return documents.join(gone, (F.col("doc_id") == F.col("gone_id"))
-                          & F.xxhash64("text").eqNullSafe(F.col("gone_hash")), "left_anti")
+    """``documents`` with one document left of each group of near duplicates, all columns kept.
+
+    Rows without an id, and null, empty and blank texts, all stay.  Repeated rows stay or go together.
+    """
+    def keep(rows: DataFrame) -> DataFrame:
+        gone = near_duplicates(rows, size, percent).where("not kept").select(
+            F.col("doc_id").alias("gone_id"), F.col("row_hash").alias("gone_hash")).distinct()
+        if gone.count() <= BROADCAST_IDS:
+            gone = F.broadcast(gone)
+        return rows.join(gone, (F.col("doc_id") == F.col("gone_id"))
+                         & F.xxhash64("text").eqNullSafe(F.col("gone_hash")), "left_anti")
+
+    return keep_columns(documents, ["doc_id", "text"], keep)
 
 
 def run_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -163,7 +163,10 @@ def score_quality(documents: DataFrame, model: FactorisationMachine, threshold:
 
 
 def keep_good_texts(documents: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Rows of ``documents`` whose text the classifier accepts, with all their columns."""
+    """Rows of ``documents`` whose text the classifier accepts, with all their columns.
+
+    Null, empty and blank texts are judged as texts without words, repeated rows alike.
+    """
     model = fit_quality_model(documents, labels)
 
     def accepted(batches):

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercata.sources.tables import output_root
 
@@ -42,6 +43,17 @@ def stored(frame: DataFrame, **options: object) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def keep_columns(frame: DataFrame, needed: Iterable[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Result of ``work`` with the columns of ``frame``; those not ``needed`` have other names meanwhile.
+
+    So no column that ``work`` adds or looks for is mistaken for one of the caller's.
+    """
+    needed = set(needed)
+    names = {c: c if c in needed else f"_other_column_{i}" for i, c in enumerate(frame.columns)}
+    done = work(frame.withColumnsRenamed(names))
+    return done.select(*[F.col(new).alias(old) for old, new in names.items()])
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit value."""
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
