@@ -22,10 +22,11 @@ seven columns with the persons concerned.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercata.functions.dates import parse_month_end, utc_date
+from mercata.operators.checksums import changed_rows, hash_sum, row_hash
 from mercata.plans import cohorts, customers, monthly
 from mercata.plans.facts import build_order_facts
 from mercata.plans.warehouse import incremental_facts, month_part, write_months
@@ -43,31 +44,21 @@ _HISTORY = ("order_id", "customer_unique_id", "order_status", "order_purchase_da
             "merchandise_value", "freight_value")
 
 
-def row_hash(df: DataFrame) -> Column:
-    """Hash of all columns of a row; a value tells from the same value in another column."""
-    columns = sorted(df.columns)
-    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
-
-
-def hash_sums(rows: DataFrame, name: str) -> DataFrame:
-    """One hash per order for all its ``rows``, whatever their order.
-
-    The halves of the row hashes are summed on their own, so that the sums can't overflow.
-    """
-    hashed = rows.select("order_id", row_hash(rows).alias("hash"))
-    return hashed.groupBy("order_id").agg(F.xxhash64(
-        F.sum(F.col("hash").bitwiseAND(F.lit(0xFFFFFFFF))), F.sum(F.shiftrightunsigned("hash", 32))).alias(name))
+def hashes_by_order(rows: DataFrame, name: str) -> DataFrame:
+    """One hash per order for all its ``rows``, whatever their order."""
+    hashed = rows.select("order_id", row_hash(*rows.columns).alias("hash"))
+    return hashed.groupBy("order_id").agg(F.xxhash64(hash_sum("hash")).alias(name))
 
 
 def order_fingerprints(raw: RawTables) -> DataFrame:
     """One row per order (order_id, purchase_month, fingerprint)."""
     accounts = raw.buyer_accounts
     orders = raw.shop_orders.select("order_id", "customer_id", utc_date("order_purchase_timestamp").alias("order_purchase_date"),
-                                    row_hash(raw.shop_orders).alias("order_hash"))
+                                    row_hash(*raw.shop_orders.columns).alias("order_hash"))
     joined = (
-        orders.join(accounts.select("customer_id", row_hash(accounts).alias("account_hash")), "customer_id", "left")
-        .join(hash_sums(raw.order_lines, "lines_hash"), "order_id", "left")
-        .join(hash_sums(raw.order_payments, "payments_hash"), "order_id", "left")
+        orders.join(accounts.select("customer_id", row_hash(*accounts.columns).alias("account_hash")), "customer_id", "left")
+        .join(hashes_by_order(raw.order_lines, "lines_hash"), "order_id", "left")
+        .join(hashes_by_order(raw.order_payments, "payments_hash"), "order_id", "left")
     )
     parts = joined.select("order_id", month_part().alias("purchase_month"), "order_hash", "account_hash", "lines_hash", "payments_hash")
     return parts.select("order_id", "purchase_month", F.xxhash64(*[
@@ -152,6 +143,16 @@ def restated_months(before: DataFrame | None, now: DataFrame) -> DataFrame:
         "order_month", *[f"{c}_{when}" for c in ("orders", "delivered", "revenue") for when in ("before", "after")])
 
 
+def order_facts_changes(before: Tables, after: Tables, table: str = FACTS) -> DataFrame:
+    """Orders (order_id, change, changed_columns) added, removed or changed between two states of the order facts.
+
+    Months whose folder is the same in both states are not read.
+    """
+    old, new = before.parts[table], after.parts[table]
+    return changed_rows(*[state.read(table, ORDER_FACTS_SCHEMA, [month for month in state.parts[table] if old.get(month) != new.get(month)])
+                          for state in (before, after)], key="order_id")
+
+
 def warehouse_refresh(raw: RawTables, root: str, cutoff=cohorts.DEFAULT_CUTOFF) -> DataFrame:
     """Bring order facts and marts under ``root`` in line with ``raw``; return the restated months.
 

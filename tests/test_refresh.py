@@ -77,6 +77,15 @@ def test_another_cutoff_builds_anew(spark, tiny_dir, out_dir):
         R.warehouse_refresh(raw, out_dir, "2018-05-30")
 
 
-def test_a_value_that_moves_to_another_column_changes_the_fingerprint(spark):
-    rows = spark.createDataFrame([(1, "x", None), (1, None, "x")], "order_id long, a string, b string")
-    assert rows.select(R.row_hash(rows)).distinct().count() == 2
+def test_changes_between_two_states_of_the_facts(spark, sf_dir, out_dir):
+    raw = RawTables(spark, sf_dir)
+    R.warehouse_refresh(raw, out_dir)
+    before = current_tables(spark, out_dir)
+    late = raw.shop_orders.where(~_before_july()).orderBy("order_id").limit(3).select("order_id").toPandas()["order_id"]
+    orders = raw.shop_orders.where(F.col("order_id") != late[0]).withColumn(
+        "order_status", F.when(F.col("order_id") == late[1], "lost").otherwise(F.col("order_status")))
+    R.warehouse_refresh(raw.replace(shop_orders=orders), out_dir)
+    changes = R.order_facts_changes(before, current_tables(spark, out_dir))
+    assert {tuple(r[:2]): r.changed_columns for r in changes.collect()} == {
+        (late[0], "removed"): [], (late[1], "changed"): ["order_status"]}
+    assert len(changes.inputFiles()) <= 8  # of two months in two states
