@@ -410,12 +410,14 @@ def experiment_report(x: ExperimentInputs) -> DataFrame:
     return _with_passed(per_rule.unionByName(missing))
 
 
-def data_quality_report(raw: RawTables, cutoff=cohorts.DEFAULT_CUTOFF) -> DataFrame:
-    """Every raw, mart and experiment check as one table of (check, table, column, violations, passed)."""
-    marts = MartChecks(raw, cutoff, reconcile=True)
+def data_quality_report(raw: RawTables, tables: Mapping[str, DataFrame], cutoff=cohorts.DEFAULT_CUTOFF) -> DataFrame:
+    """Every raw, mart and experiment check as one table of (check, table, column, violations, passed).
+
+    ``tables`` are the built facts, dimensions and marts.
+    """
+    marts = mart_report(tables["cohort_retention"], tables["repeat_behavior"], tables["customer_cohorts"], tables["order_facts"], cutoff)
     return (
-        raw_table_checks(raw)
-        .unionByName(mart_report(marts.retention, marts.behavior, marts.cohorts, marts.header, cutoff))
+        raw_table_checks(raw).unionByName(marts).unionByName(mart_column_checks(tables))
         .unionByName(experiment_report(ExperimentInputs(raw.spark, raw.base_dir)))
     )
 
@@ -441,8 +443,3 @@ def run_repeat_behavior_reconciliation(spark: SparkSession, base_dir: str,
 def run_mart_invariant_checks(spark: SparkSession, base_dir: str, cutoff=cohorts.DEFAULT_CUTOFF) -> DataFrame:
     marts = MartChecks(RawTables(spark, base_dir), cutoff)
     return mart_invariant_checks(marts.retention, marts.behavior, marts.cutoff)
-
-
-def run_data_quality_report(spark: SparkSession, base_dir: str, cutoff=cohorts.DEFAULT_CUTOFF) -> DataFrame:
-    return data_quality_report(RawTables(spark, base_dir), cutoff)
-

@@ -45,7 +45,7 @@ from mercata.plans.facts import (
     seller_dimension,
     with_summaries,
 )
-from mercata.plans.quality import mart_column_checks, mart_report, raw_table_checks
+from mercata.plans.quality import data_quality_report, mart_column_checks, mart_report, raw_table_checks
 from mercata.session import cut_lineage
 from mercata.sources.raw import RawTables, read_raw_csv
 from mercata.sources.schemas import MARKETPLACE_TABLES, ORDER_FACTS_SCHEMA
@@ -269,3 +269,10 @@ def run_mart_column_checks(spark: SparkSession, base_dir: str, out_dir: str | No
                            cutoff=cohorts.DEFAULT_CUTOFF) -> DataFrame:
     """Build the warehouse tables without publishing them and count the violations of their column checks."""
     return mart_column_checks(stage_warehouse(RawTables(spark, base_dir), output_root(spark, out_dir), cutoff))
+
+
+def run_data_quality_report(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                            cutoff=cohorts.DEFAULT_CUTOFF) -> DataFrame:
+    """Build the warehouse tables without publishing them and run every check on raw tables, marts and experiments."""
+    raw = RawTables(spark, base_dir)
+    return data_quality_report(raw, stage_warehouse(raw, output_root(spark, out_dir), cutoff), cutoff)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from frames import assert_same_rows
 from mercata.plans import cohorts
 from mercata.plans import quality as Q
+from mercata.plans.warehouse import run_data_quality_report
 from mercata.plans.sql import statement
 from mercata.sources.raw import RawTables
 
@@ -76,7 +77,7 @@ def test_grid_check_ignores_cohorts_after_cutoff(spark):
 
 
 def test_report_stacks_every_check(spark, sf_dir):
-    report = Q.run_data_quality_report(spark, sf_dir).toPandas()
+    report = run_data_quality_report(spark, sf_dir).toPandas()
     assert list(report.columns) == Q.REPORT_COLUMNS
     assert set(report["check"]) >= {"not_null", "unique", "relationships", "accepted_values", "mart_invariant",
                                     "complete_grid", "source_reconciliation", "exposure_rows", "both_arms_present"}
