@@ -84,6 +84,10 @@ _VALUES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) * n
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+#: Words of more bytes are scored one by one, so many bytes at a time.
+LONG_WORD = 1024
+
+
 class Lattice:
     """Log10 probability of words, summed over their segmentations into pieces."""
 
@@ -120,10 +124,34 @@ class Lattice:
             forward[end] = best + np.log(np.exp(ways - best).sum(0))
         return forward[length] / np.log(10)
 
+    def _long_word(self, letters: np.ndarray) -> float:
+        """Score of one word, block by block; only as many positions as the longest piece has bytes are kept."""
+        sizes = min(self.longest, len(letters))
+        forward = np.full(sizes, -np.inf)
+        forward[-1] = 0
+        for start in range(0, len(letters), LONG_WORD):
+            lead = min(start, sizes - 1)
+            values = _VALUES[letters[start - lead:start + LONG_WORD]]
+            ends = len(values) - lead
+            hashes, scores = np.zeros(len(values) + 1, np.uint64), np.full((ends, sizes), -np.inf)
+            for size in range(1, min(sizes, len(values)) + 1):
+                hashes = hashes[:len(values) - size + 1] * _STEP + values[size - 1:]
+                first = max(0, lead - size + 1)  # earlier pieces end in the block before
+                scores[first + size - 1 - lead:, sizes - size] = self._piece_scores(hashes[first:])
+            forward = np.append(forward, np.empty(ends))
+            for end in range(ends):
+                ways = forward[end:end + sizes] + scores[end]
+                best = ways.max()
+                forward[end + sizes] = best + np.log(np.exp(ways - best).sum())
+            forward = forward[-sizes:]
+        return forward[-1] / np.log(10)
+
     def score(self, words: list[bytes]) -> np.ndarray:
         lengths = np.array([len(word) for word in words], np.int64)
         out = np.zeros(len(words))
-        for length in np.unique(lengths).tolist():
+        for i in np.flatnonzero(lengths > LONG_WORD).tolist():
+            out[i] = self._long_word(np.frombuffer(words[i], np.uint8))
+        for length in np.unique(lengths[lengths <= LONG_WORD]).tolist():
             at = np.flatnonzero(lengths == length)
             step = max(1, (1 << 18) // length)
             for start in range(0, len(at), step):
