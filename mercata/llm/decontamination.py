@@ -3,7 +3,7 @@
 Benchmark texts are normalised and cut into windows of thirteen words (a shorter text is one
 window).  Every window of every document is hashed and looked up in the set of benchmark
 windows; hits are verified word for word by hash.  The set is broadcast once its counted rows are few
-enough, and joined by shuffle beyond that.
+enough; beyond that, hashes are joined by shuffle and the texts with hits looked at again.
 """
 
 from __future__ import annotations
@@ -76,15 +76,15 @@ def _matches(documents: DataFrame, windows: DataFrame) -> DataFrame:
     for size, count in sorted(sizes):
         wanted = windows.where(F.col("n") == size).select(
             "item_id", "window", _window_hash(F.col("window"), F.lit(0), size).alias("hash"))
-        if sum(c for _, c in sizes) <= BROADCAST_WINDOWS:
-            wanted = F.broadcast(wanted)
         # the outer form keeps the optimizer from splitting each text once more to test for words
-        places = words.select("key", "words", F.posexplode_outer("words").alias("at", "word"))
+        places = words.select("key", "words", F.posexplode_outer("words").alias("at", "word")).where(
+            F.col("at") + size <= F.size("words")).withColumn("hash", _window_hash(F.col("words"), F.col("at"), size))
+        if sum(c for _, c in sizes) <= BROADCAST_WINDOWS:
+            hits = places.join(F.broadcast(wanted), "hash")
+        else:  # only hashes and places are shuffled; the words come back to the hits
+            hits = places.select("key", "at", "hash").join(wanted, "hash").join(words, "key")
         found.append(
-            places.where(F.col("at") + size <= F.size("words"))
-            .withColumn("hash", _window_hash(F.col("words"), F.col("at"), size))
-            .join(wanted, "hash")
-            .where(_difference(F.col("words"), F.col("at"), F.col("window"), size) == 0)
+            hits.where(_difference(F.col("words"), F.col("at"), F.col("window"), size) == 0)
             .select("key", "at", F.lit(size).alias("n"), "item_id")
         )
     return reduce(DataFrame.unionAll, found) if found else words.select(
