@@ -82,9 +82,12 @@ def write_parts(df: DataFrame, root: str, table: str, by: str) -> dict[str, str]
 
     Rows are spread so that a small part is one file and a large one many.
     """
-    path = write_version(df.hint("rebalance", by), root, table, [by])
-    names = [name for name in _names(df.sparkSession, path) if name.startswith(f"{by}=")]
-    return {name.partition("=")[2]: f"{path}/{name}" for name in names}
+    return part_folders(df.sparkSession, write_version(df.hint("rebalance", by), root, table, [by]), by)
+
+
+def part_folders(spark: SparkSession, path: str, by: str) -> dict[str, str]:
+    """Folders under ``path`` by their value of the partition column ``by``; none if no row was written."""
+    return {name.partition("=")[2]: f"{path}/{name}" for name in _names(spark, path) if name.startswith(f"{by}=")}
 
 
 # --- commits -----------------------------------------------------------------------------------
