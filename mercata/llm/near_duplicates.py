@@ -120,11 +120,13 @@ def _rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFra
                 "node": np.repeat(chunk.column("node").to_numpy(), sizes),
                 "label": np.repeat(chunk.column("label").to_numpy(), sizes), "size": np.repeat(sizes, sizes)}
 
-    holders, own = Window.partitionBy("key"), Window.partitionBy("node").orderBy(F.desc("holders"), "key")
-    shingles = map_chunks(sets.join(members, "node"), spread, "key long, node long, label long, size long", column="items")
-    held = shingles.select("*", F.count("*").over(holders).alias("holders"), F.min("label").over(holders).alias("least"),
-                           F.max("label").over(holders).alias("most")).where("least < most")
-    return stored(held.select("key", "node", "label", "size", F.row_number().over(own).alias("left")).where(
+    own = Window.partitionBy("node").orderBy(F.desc("holders"), "key")
+    shingles = stored(map_chunks(sets.join(members, "node"), spread, "key long, node long, label long, size long",
+                                 column="items"))
+    # counted apart and joined, not in a window, so that no task must take all holders of a common shingle
+    held = shingles.groupBy("key").agg(F.count("*").alias("holders"), F.min("label").alias("least"),
+                                       F.max("label").alias("most")).where("least < most").select("key", "holders")
+    return stored(shingles.join(held, "key").select("key", "node", "label", "size", F.row_number().over(own).alias("left")).where(
         f"100 * left >= {percent} * size"))
 
 
@@ -203,8 +205,9 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, percent: in
         rare = _labelled(rare.drop("label"), labels)
 
     # pairs within a key's largest class are never formed
-    rare = rare.withColumn("main", F.mode("label").over(Window.partitionBy("key")))
-    apart = _meeting(rare.where("label != main"), rare, percent, "b.label = a.main or a.node < b.node")
+    largest = rare.groupBy("key", "label").count().groupBy("key").agg(
+        F.max_by("label", F.struct("count", "label")).alias("main"))
+    apart = _meeting(rare.join(largest, "key").where("label != main"), rare, percent, "b.label = a.main or a.node < b.node")
     found = _compared(apart.join(compared, ["leader", "member"], "left_anti"), sets, percent)
     if not found.where("alike").isEmpty():
         labels = connected(compared.unionAll(found).where("alike"))
