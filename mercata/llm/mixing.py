@@ -16,8 +16,8 @@ from mercata.llm.text import keep_columns, read_documents
 WEIGHTS = (3, 1, 2)
 BUDGET_SHARE = 1.5
 MAX_PASSES = 2
-#: Parts into which the queue of one source is cut for running totals.
-QUEUE_PARTS = 1024
+#: Documents in a part of a source's queue, about; running totals are taken part by part.
+PART_ROWS = 10_000
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -58,11 +58,13 @@ def fair_queue(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, budge
     taken; documents without a source form one of their own.  Repeated rows queue one after
     the other.  Columns named like an added one are replaced.
     """
+    # parts are ranges of the shuffled order, so the order doesn't depend on their number
+    part_bits = min(40, (documents.count() // PART_ROWS).bit_length())
     added = ("size", "source_size", "target", "queued", "taken", "part", "order_hash")
     sized = documents.drop(*added).withColumns({
         "size": F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long"),
         "order_hash": F.xxhash64(F.lit(seed), "doc_id", "text"),
-    }).withColumn("part", F.pmod("order_hash", F.lit(QUEUE_PARTS)))
+    }).withColumn("part", F.floor(F.col("order_hash") / F.lit(2.0 ** (64 - part_bits))))
     parts = sized.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
     in_source = Window.partitionBy("source")
     parts = parts.select(
