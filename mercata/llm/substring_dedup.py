@@ -20,7 +20,8 @@ from mercata.llm.text import covered, map_chunks, mix, per_document, read_docume
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 5
-#: Anchor blocks per shuffle partition.
+#: Text behind the anchors of one shuffle partition at most, about, and anchor blocks in each.
+PARTITION_TEXT_BYTES = 128 << 20
 BLOCKS_PER_PARTITION = 2
 
 _BLOCK = "block int, ids binary, anchors binary, counts binary, starts binary, windows binary"
@@ -115,10 +116,13 @@ def _extend(block: pa.Table) -> pa.Table:
 
 def repeated_passages(documents: DataFrame, size: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS) -> DataFrame:
     """Runs (found_id, start, n) of windows that also start in a document with a smaller doc_id."""
-    blocks = BLOCKS_PER_PARTITION * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
-    return map_chunks(texts, lambda chunk: _blocks(chunk, blocks, size, anchor), _BLOCK, max_bytes=4 << 20).groupBy(
-        "block").applyInArrow(_extend, _SPAN)
+    text_bytes = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    partitions = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                     text_bytes // PARTITION_TEXT_BYTES)
+    blocks = BLOCKS_PER_PARTITION * partitions
+    return map_chunks(texts, lambda chunk: _blocks(chunk, blocks, size, anchor), _BLOCK, max_bytes=4 << 20).repartition(
+        partitions, "block").groupBy("block").applyInArrow(_extend, _SPAN)
 
 
 def remove_repeated_passages(documents: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Very long words and large benchmarks give the results of the ordinary way; all texts are made up."""
+"""Very long words, large benchmarks and work cut into many parts give the results of the ordinary way; all texts are made up."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import time
 import numpy as np
 import pytest
 
-from mercata.llm import decontamination, lattice_scores
+from mercata.llm import decontamination, lattice_scores, mixing, substring_dedup
 
 
 def _lattice():
@@ -42,3 +42,17 @@ def test_large_benchmarks_are_joined_with_the_same_result(spark, data_root, monk
     expected = found()
     monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", 0)
     assert found() == expected and any("contaminated=True" in row for row in expected)
+
+
+def test_more_parts_leave_the_mix_and_the_passages_as_they_are(spark, data_root, monkeypatch):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "source", "text")
+
+    def results():
+        queue = mixing.fair_queue(docs).select("doc_id", "source", "queued", "taken")
+        spans = substring_dedup.repeated_passages(docs).groupBy("found_id").agg({"n": "sum"})
+        return sorted(map(str, queue.collect())), sorted(map(str, spans.collect()))
+
+    expected = results()
+    monkeypatch.setattr(mixing, "PART_ROWS", 3)
+    monkeypatch.setattr(substring_dedup, "PARTITION_TEXT_BYTES", 10_000)
+    assert results() == expected and all(expected)
