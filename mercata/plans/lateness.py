@@ -14,7 +14,6 @@ import math
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,8 +68,10 @@ def late_delivery_risk(features: DataFrame, outcomes: DataFrame, since: dt.datet
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
     examples = cut_lineage(vectors.transform(features.join(outcomes, "order_id")).select("features", "late"))
     model = LogisticRegression(labelCol="late", regParam=1e-4).fit(examples)
-    return model.transform(vectors.transform(scored)).select(
-        "order_id", vector_to_array("probability")[1].alias("late_probability"))
+    # Scored by its weights: the model holds on to the session, which can't always be sent to tasks.
+    weights = model.coefficients.toArray().tolist()
+    score = sum((F.col(name) * weight for name, weight in zip(FEATURES, weights, strict=True)), F.lit(model.intercept))
+    return scored.select("order_id", (1 / (1 + F.exp(-score))).alias("late_probability"))
 
 
 def run_late_delivery_risk(spark: SparkSession, base_dir: str, since: dt.datetime = DEFAULT_FROM) -> DataFrame:

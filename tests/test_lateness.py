@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from mercata.plans import lateness as L
@@ -39,3 +42,19 @@ def test_later_events_have_no_influence(spark, data_root, folder):
     assert found.keys() == {r.order_id for r in raw.shop_orders.where(new).collect()}
     assert all(0 <= p <= 1 for p in found.values()) and scores(changed) == pytest.approx(found, abs=1e-6)
     assert set(scores(raw.replace(shop_orders=raw.shop_orders.where(new))).values()) == {0.5}
+
+
+def test_orders_are_scored_in_a_session_that_has_observed_a_table(spark):
+    seen = Observation("rows-before-scoring")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    since = dt.datetime(2018, 7, 1, tzinfo=dt.timezone.utc)
+    number = F.col("id")
+    features = spark.range(400).select(
+        number.cast("string").alias("order_id"), F.lit(since - dt.timedelta(days=1)).alias("order_purchase_timestamp"),
+        *[(number % (i + 2)).cast("double").alias(name) for i, name in enumerate(L.FEATURES)])
+    outcomes = spark.range(400).select(number.cast("string").alias("order_id"), (number % 4 == 0).cast("double").alias("late"))
+    placed = features.withColumn("order_purchase_timestamp", F.lit(since))
+    found = {int(r.order_id): r.late_probability for r in L.late_delivery_risk(features.unionByName(placed), outcomes, since).collect()}
+    assert len(found) == 400
+    assert min(p for n, p in found.items() if n % 4 == 0) > max(p for n, p in found.items() if n % 4 == 3)
