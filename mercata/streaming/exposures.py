@@ -147,6 +147,14 @@ def apply_deltas(previous: DataFrame | None, deltas: DataFrame) -> DataFrame:
     )
 
 
+def write_counts(counts: DataFrame, path: str) -> None:
+    """Write the few rows of ``counts`` as one file, after many tasks have aggregated them.
+
+    Unlike ``coalesce(1)``, this keeps the memory of all these aggregations out of a single task.
+    """
+    counts.repartition(1).write.mode("overwrite").parquet(path)
+
+
 def _record_time(spark: SparkSession, times_path: str, batch_id: int, deltas: DataFrame) -> None:
     """Keep the latest batch time so far; refuse a batch that is not later than those before it."""
     now = deltas.agg(F.max("batch_time")).first()[0]
@@ -190,8 +198,7 @@ def start_exposure_stream(spark: SparkSession, exposures_path: str, arm_plans: D
         deltas = session.read.parquet(batch_deltas)
         _record_time(session, times_path, batch_id, deltas)
         previous = session.read.parquet(f"{table_path}/batch_id={batch_id - 1}") if batch_id > 0 else None
-        counts = apply_deltas(previous, deltas)
-        counts.coalesce(1).write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+        write_counts(apply_deltas(previous, deltas), f"{table_path}/batch_id={batch_id}")
 
     writer = (
         totals.writeStream.outputMode("update")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import time
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from frames import assert_same_rows
 from mercata.plans import experiments as X
@@ -95,3 +97,10 @@ def test_registered_job_equals_arm_summary(spark, sf_dir, out_dir):
     got = S.run_exposure_stream_counts(spark, sf_dir, out_dir).toPandas()
     expected = X.run_arm_summary(spark, sf_dir).toPandas()
     assert_same_rows(got, expected[got.columns], key=["experiment_id", "variant"])
+
+
+def test_a_snapshot_is_one_file_from_several_tasks(spark, tmp_path):
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "long")
+    S.write_counts(spark.range(0, 8, 1, 4).select(task("id").alias("task")), str(tmp_path / "counts"))
+    assert spark.read.parquet(str(tmp_path / "counts")).distinct().count() == 4
+    assert len(list((tmp_path / "counts").glob("*.parquet"))) == 1
