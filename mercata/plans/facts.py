@@ -111,36 +111,33 @@ def order_facts(orders: DataFrame, accounts: DataFrame, lines: DataFrame, paymen
     return facts.select(*ORDER_FACT_COLUMNS)
 
 
-def order_item_facts(lines: DataFrame, orders: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The order-line fact table: distinct lines with their order's buyer, status and purchase time."""
-    order_context = orders.select(
-        "order_id", "customer_id", "order_status", "order_purchase_timestamp"
-    ).join(accounts.select("customer_id", "customer_unique_id"), "customer_id", "left")
+def order_item_facts(lines: DataFrame, header: DataFrame) -> DataFrame:
+    """The order-line fact table: distinct lines with their order's buyer, status and purchase time.
+
+    ``header`` is the ``order_header`` or a table with its columns, such as the order facts.
+    """
     facts = (
         distinct_by_order(lines)
-        .join(order_context.drop("customer_id"), "order_id", "left")
+        .join(header.select("order_id", "customer_unique_id", "order_status", "order_purchase_timestamp"), "order_id", "left")
         .withColumn("item_total_value", F.col("price") + F.col("freight_value"))
     )
     return facts.select(*ITEM_FACT_COLUMNS)
 
 
-def customer_dimension(orders: DataFrame, accounts: DataFrame) -> DataFrame:
+def customer_dimension(header: DataFrame) -> DataFrame:
     """One row per person with the account, city and state of their most recent order.
 
+    ``header`` is the ``order_header`` or a table with its columns, such as the order facts.
+
     Latest = greatest purchase timestamp, ties to the greatest ``order_id``.  A
     ``max`` over a struct is a plain aggregate with map-side partial results, so
     a person with a huge number of orders is reduced on every mapper instead of
     being sorted inside one window task.
     """
-    joined = orders.select("order_id", "customer_id", "order_purchase_timestamp").join(
-        accounts.select("customer_id", "customer_unique_id", "customer_city", "customer_state"),
-        "customer_id",
-        "inner",
-    ).where(F.col("customer_unique_id").isNotNull())
     latest = F.max(F.struct(
         "order_purchase_timestamp", "order_id", "customer_id", "customer_city", "customer_state"
     )).alias("latest")
-    return joined.groupBy("customer_unique_id").agg(latest).select(
+    return header.where(F.col("customer_unique_id").isNotNull()).groupBy("customer_unique_id").agg(latest).select(
         "customer_unique_id",
         F.col("latest.customer_id").alias("latest_customer_id"),
         F.col("latest.customer_city").alias("customer_city"),
@@ -185,7 +182,7 @@ def build_orders_with_payments(raw: RawTables) -> DataFrame:
 
 
 def build_order_item_facts(raw: RawTables) -> DataFrame:
-    return order_item_facts(raw.order_lines, raw.shop_orders, raw.buyer_accounts)
+    return order_item_facts(raw.order_lines, build_order_header(raw))
 
 
 def run_order_item_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -211,8 +208,7 @@ def run_order_item_facts(spark: SparkSession, base_dir: str, out_dir: str | None
 
 
 def run_customer_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
-    raw = RawTables(spark, base_dir)
-    return customer_dimension(raw.shop_orders, raw.buyer_accounts)
+    return customer_dimension(build_order_header(RawTables(spark, base_dir)))
 
 
 def run_product_dimension(spark: SparkSession, base_dir: str) -> DataFrame:

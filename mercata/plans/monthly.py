@@ -74,9 +74,13 @@ def monthly_revenue_metrics(facts: DataFrame) -> DataFrame:
 def monthly_revenue_reporting(facts: DataFrame, lo=REPORTING_FROM, hi=REPORTING_TO) -> DataFrame:
     """Months in [lo, hi]; previous values are recomputed inside the window, so the
     first month has none.  The filter must come before the LAG."""
+    return reporting_window(monthly_base(facts), lo, hi)
+
+
+def reporting_window(months: DataFrame, lo=REPORTING_FROM, hi=REPORTING_TO) -> DataFrame:
+    """The rows of ``monthly_revenue_reporting`` from those of ``monthly_base`` or ``monthly_revenue_metrics``."""
     lo, hi = parse_date(lo), parse_date(hi)
-    window_rows = monthly_base(facts).where(F.col("order_month").between(F.lit(lo), F.lit(hi)))
-    return with_previous_month(window_rows)
+    return with_previous_month(months.where(F.col("order_month").between(F.lit(lo), F.lit(hi))))
 
 
 def reporting_totals(facts: DataFrame, lo=REPORTING_FROM, hi=REPORTING_TO) -> DataFrame:

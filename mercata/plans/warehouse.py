@@ -11,8 +11,8 @@ Scale notes:
   counts are observed while writing (``DataFrame.observe``), not by a second
   scan.
 * ``warehouse_build`` writes the order facts, activity and cohorts once and
-  reads them back, so each mart starts from a short lineage instead of
-  recomputing the joins of the raw tables; the row counts of its report are
+  reads them back, so each mart, the order-line facts and the customer dimension
+  start from a short lineage instead of recomputing the joins of the raw tables; the row counts of its report are
   observed during the writes.
 * The incremental merge picks the new orders first and summarises only their
   lines and payments.  The fact table is kept in one part a purchase month, so
@@ -141,13 +141,13 @@ def stage_warehouse(raw: RawTables, root: str, cutoff=cohorts.DEFAULT_CUTOFF) ->
     payments = staged.add("order_payment_summary", order_payment_summary(raw.order_payments))
     header = order_header(raw.shop_orders, raw.buyer_accounts)
     facts = staged.add("order_facts", with_summaries(header, items, payments).select(*ORDER_FACT_COLUMNS))
-    staged.add("order_item_facts", order_item_facts(raw.order_lines, raw.shop_orders, raw.buyer_accounts))
-    staged.add("customer_dimension", customer_dimension(raw.shop_orders, raw.buyer_accounts))
+    staged.add("order_item_facts", order_item_facts(raw.order_lines, facts))
+    staged.add("customer_dimension", customer_dimension(facts))
     staged.add("product_dimension", product_dimension(raw.catalog_products))
     staged.add("seller_dimension", seller_dimension(raw.merchants))
     staged.add("customer_metrics", customers.customer_metrics(facts))
-    staged.add("monthly_revenue_metrics", monthly.monthly_revenue_metrics(facts))
-    staged.add("monthly_revenue_reporting", monthly.monthly_revenue_reporting(facts))
+    months = staged.add("monthly_revenue_metrics", monthly.monthly_revenue_metrics(facts))
+    staged.add("monthly_revenue_reporting", monthly.reporting_window(months))
     activity = staged.add("customer_monthly_activity", cohorts.customer_monthly_activity(facts))
     staged.add("customer_cohorts", cohorts.customer_cohorts(activity))
     staged.add("cohort_retention", cohorts.cohort_retention(activity, cutoff))

@@ -9,6 +9,7 @@ import pytest
 from frames import assert_same_rows
 from mercata.plans import facts
 from mercata.plans.sql import statement
+from mercata.sources.schemas import RAW_SCHEMAS
 
 CASES = [
     ("order_item_summary", facts.run_order_item_summary, ["order_id"]),
@@ -78,3 +79,17 @@ def test_whole_day_timings_truncate_toward_zero(spark):
     assert rows["o2"].total_payment_value is None
     assert rows["o2"].primary_payment_type is None
     assert rows["o3"].item_count is None and rows["o3"].total_payment_value is None
+
+
+def test_lines_and_customers_take_their_buyer_from_built_facts(spark):
+    placed = [dt.datetime(2018, 1, day, tzinfo=dt.timezone.utc) for day in (1, 2, 3)]
+    built = spark.createDataFrame(
+        [("o1", "c1", "p", "Lima", "AA", "delivered", placed[0]), ("o2", "c2", "p", "Rome", "BB", "shipped", placed[1]),
+         ("o3", "c3", None, None, None, "shipped", placed[2])],
+        "order_id string, customer_id string, customer_unique_id string, customer_city string, customer_state string, "
+        "order_status string, order_purchase_timestamp timestamp")
+    assert [tuple(r) for r in facts.customer_dimension(built).collect()] == [("p", "c2", "Rome", "BB")]
+    lines = spark.createDataFrame([("o2", 1, "x", "s", placed[2], 2.0, 1.0)] * 2 + [("o9", 1, "x", "s", placed[2], 2.0, 1.0)],
+                                  RAW_SCHEMAS["order_lines"])
+    found = facts.order_item_facts(lines, built).select("order_id", "customer_unique_id", "order_status", "item_total_value")
+    assert sorted(map(tuple, found.collect())) == [("o2", "p", "shipped", 3.0), ("o9", None, None, 3.0)]
