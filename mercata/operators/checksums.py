@@ -38,6 +38,7 @@ def changed_rows(old: DataFrame, new: DataFrame, key: str, tolerance: float = 0.
     """
     columns = [c for c in new.columns if c != key]
     inexact = {name for name, kind in new.dtypes if kind in ("double", "float")}
+    texts = {name for name, kind in new.dtypes if kind == "string"} - {key}
     # numbers that round alike are less than the tolerance apart, so equal sums hide no change
     places = math.floor(-math.log10(tolerance)) + 1
     hashed = row_hash(key, *[F.round(c, places) if c in inexact else F.col(c) for c in columns])
@@ -50,7 +51,9 @@ def changed_rows(old: DataFrame, new: DataFrame, key: str, tolerance: float = 0.
         ~F.col("old").eqNullSafe(F.col("new"))).select("bucket")
 
     def opened(table: DataFrame, name: str) -> DataFrame:
-        return table.select("*", bucket).join(differing, "bucket", "left_semi").select(
+        # of texts only their hashes are compared, so only these are shuffled
+        compared = [F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias(c) if c in texts else F.col(c) for c in columns]
+        return table.select(key, bucket, *compared).join(differing, "bucket", "left_semi").select(
             key, F.struct(*columns).alias(name))
 
     def differs(name: str) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import pytest
 
@@ -51,3 +52,12 @@ def test_changed_rows_are_those_of_a_plain_comparison(spark, buckets):
 def test_a_value_that_moves_to_another_column_changes_the_hash(spark):
     rows = spark.createDataFrame([(1, "x", None), (1, None, "x")], "id long, a string, b string")
     assert rows.select(row_hash(*rows.columns)).distinct().count() == 2
+
+
+def test_texts_are_compared_by_their_hashes(spark, capsys):
+    old = spark.createDataFrame([("1", "a", None), ("2", "x", "y")], "id string, first string, second string")
+    new = spark.createDataFrame([("1", "A", ""), ("2", "x", "y")], old.schema)
+    changes = changed_rows(old, new, key="id")
+    changes.explain()
+    assert re.search(r"xxhash64\(first#\d+, 42\)", capsys.readouterr().out)
+    assert [tuple(r) for r in changes.collect()] == [("1", "changed", ["first", "second"])]
