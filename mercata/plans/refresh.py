@@ -44,21 +44,26 @@ _HISTORY = ("order_id", "customer_unique_id", "order_status", "order_purchase_da
             "merchandise_value", "freight_value")
 
 
-def hashes_by_order(rows: DataFrame, name: str) -> DataFrame:
-    """One hash per order for all its ``rows``, whatever their order."""
-    hashed = rows.select("order_id", row_hash(*rows.columns).alias("hash"))
-    return hashed.groupBy("order_id").agg(F.xxhash64(hash_sum("hash")).alias(name))
+def hashes_by_key(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """One hash for all ``rows`` with the same ``column``, whatever their order, by the hash of that id (``<column>_key``)."""
+    hashed = rows.select(F.xxhash64(column).alias(f"{column}_key"), row_hash(*rows.columns).alias("hash"))
+    return hashed.groupBy(f"{column}_key").agg(F.xxhash64(hash_sum("hash")).alias(name))
 
 
 def order_fingerprints(raw: RawTables) -> DataFrame:
-    """One row per order (order_id, purchase_month, fingerprint)."""
-    accounts = raw.buyer_accounts
-    orders = raw.shop_orders.select("order_id", "customer_id", utc_date("order_purchase_timestamp").alias("order_purchase_date"),
+    """One row per order (order_id, purchase_month, fingerprint).
+
+    Rows meet by the hashes of their ids, which are shorter.  Should two ids have the same hash,
+    a change to one order has the other built again as well, which changes nothing.
+    """
+    orders = raw.shop_orders.select("order_id", F.xxhash64("customer_id").alias("customer_id_key"),
+                                    utc_date("order_purchase_timestamp").alias("order_purchase_date"),
                                     row_hash(*raw.shop_orders.columns).alias("order_hash"))
     joined = (
-        orders.join(accounts.select("customer_id", row_hash(*accounts.columns).alias("account_hash")), "customer_id", "left")
-        .join(hashes_by_order(raw.order_lines, "lines_hash"), "order_id", "left")
-        .join(hashes_by_order(raw.order_payments, "payments_hash"), "order_id", "left")
+        orders.join(hashes_by_key(raw.buyer_accounts, "customer_id", "account_hash"), "customer_id_key", "left")
+        .withColumn("order_id_key", F.xxhash64("order_id"))
+        .join(hashes_by_key(raw.order_lines, "order_id", "lines_hash"), "order_id_key", "left")
+        .join(hashes_by_key(raw.order_payments, "order_id", "payments_hash"), "order_id_key", "left")
     )
     parts = joined.select("order_id", month_part().alias("purchase_month"), "order_hash", "account_hash", "lines_hash", "payments_hash")
     return parts.select("order_id", "purchase_month", F.xxhash64(*[

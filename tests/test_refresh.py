@@ -11,6 +11,7 @@ from frames import assert_same_rows
 from mercata.plans import refresh as R
 from mercata.plans.facts import build_order_facts
 from mercata.sources.raw import RawTables
+from mercata.sources.schemas import RAW_SCHEMAS
 from mercata.sources.tables import current_tables
 
 
@@ -89,3 +90,17 @@ def test_changes_between_two_states_of_the_facts(spark, sf_dir, out_dir):
     assert {tuple(r[:2]): r.changed_columns for r in changes.collect()} == {
         (late[0], "removed"): [], (late[1], "changed"): ["order_status"]}
     assert len(changes.inputFiles()) <= 8  # of two months in two states
+
+
+def test_an_order_has_one_fingerprint_though_its_account_comes_twice(spark):
+    def table(name, *rows):
+        schema = RAW_SCHEMAS[name]
+        return spark.createDataFrame([tuple(row.get(c) for c in schema.fieldNames()) for row in rows], schema)
+
+    account = {"customer_id": "c", "customer_unique_id": "p"}
+    raw = RawTables(spark, "").replace(
+        shop_orders=table("shop_orders", {"order_id": "o", "customer_id": "c"}), buyer_accounts=table("buyer_accounts", account, account),
+        order_lines=table("order_lines", {"order_id": "o"}), order_payments=table("order_payments"))
+    moved = raw.replace(buyer_accounts=table("buyer_accounts", account, account | {"customer_city": "Lima"}))
+    (before,), (now,) = R.order_fingerprints(raw).collect(), R.order_fingerprints(moved).collect()
+    assert before.order_id == now.order_id == "o" and before.fingerprint != now.fingerprint
