@@ -6,11 +6,10 @@ row with zero violations:
 
 * not-null and accepted-value checks of one table run in a single pass
   (``count_if`` per column) and are unpivoted with ``stack``;
-* a uniqueness check groups by the key with map-side partial counts, so a hot
-  key is reduced on the mappers;
-* a reference check first reduces the child to its distinct keys with counts
-  (again partial aggregation, so a product on a third of all lines becomes one
-  row per mapper) and only then anti-joins the parent's distinct keys;
+* uniqueness and reference checks of tables that share a key count the rows of
+  each table per key value together, so each table's keys are shuffled once; the
+  counts are partial on the mappers, so a product on a third of all lines becomes
+  one row per mapper;
 * mart checks recompute what the marts promise from an independent path
   (order-level dates instead of the monthly activity table) and compare the two
   null-safely with a full outer join on the person or cohort.
@@ -49,13 +48,13 @@ UNIQUE = [
     ("merchants", "seller_id"),
 ]
 
-# References: (child table, child column, parent table, parent column).
+# References: (child table, column, parent table with the same column).
 RELATIONSHIPS = [
-    ("shop_orders", "customer_id", "buyer_accounts", "customer_id"),
-    ("order_lines", "order_id", "shop_orders", "order_id"),
-    ("order_lines", "product_id", "catalog_products", "product_id"),
-    ("order_lines", "seller_id", "merchants", "seller_id"),
-    ("order_payments", "order_id", "shop_orders", "order_id"),
+    ("shop_orders", "customer_id", "buyer_accounts"),
+    ("order_lines", "order_id", "shop_orders"),
+    ("order_lines", "product_id", "catalog_products"),
+    ("order_lines", "seller_id", "merchants"),
+    ("order_payments", "order_id", "shop_orders"),
 ]
 
 # The order statuses the marketplace uses, compared exactly (case and spaces count).
@@ -107,31 +106,36 @@ def single_pass_checks(df: DataFrame, table: str, not_null: list[str],
     return _stack(df.agg(*aggs), rows)
 
 
-def unique_check(df: DataFrame, table: str, column: str) -> DataFrame:
-    """Rows whose key value occurs more than once (NULL keys are not counted).
+def key_checks(tables: Mapping[str, DataFrame], column: str, unique: list[str], references: list[tuple[str, str]]) -> DataFrame:
+    """Checks of tables that share a key, from one count of the rows that each has per key value.
 
-    ``column`` may name several columns, joined by ', ', that are unique together.
+    A table in ``unique`` offends by all rows whose value occurs more than once in it.  Of
+    ``references`` (child, parent), the child offends by the rows whose value the parent lacks.
+    NULL keys are not counted.  ``column`` may name several columns, joined by ', ', that form the key.
     """
     key = column.split(", ")
-    counts = df.dropna(subset=key).groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-    return counts.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("v")).select(
-        *_report_row("unique", table, column, F.col("v"))
-    )
+    names = list(dict.fromkeys([*unique, *(table for pair in references for table in pair)]))
+    keys = reduce(DataFrame.unionByName, (
+        tables[name].select(*key, F.lit(i).alias("held_by")).dropna(subset=key) for i, name in enumerate(names)))
+    counts = keys.groupBy(*key).agg(*[F.count_if(F.col("held_by") == i).alias(f"n{i}") for i in range(len(names))])
+    rows_in = {name: F.col(f"n{i}") for i, name in enumerate(names)}
+    checks = [("unique", name, F.when(rows_in[name] > 1, rows_in[name])) for name in unique]
+    checks += [("relationships", child, F.when(rows_in[parent] == 0, rows_in[child])) for child, parent in references]
+    violations = [F.coalesce(F.sum(offending), F.lit(0)).alias(f"v{i}") for i, (_, _, offending) in enumerate(checks)]
+    return _stack(counts.agg(*violations), [(check, name, column, f"v{i}") for i, (check, name, _) in enumerate(checks)])
 
 
-def relationship_check(child: DataFrame, table: str, column: str, parent: DataFrame,
-                       parent_column: str) -> DataFrame:
-    """Child rows with a non-NULL value absent from the parent's column."""
-    child_keys = (
-        child.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("k"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    parent_keys = parent.select(F.col(parent_column).alias("k")).where(F.col("k").isNotNull()).distinct()
-    orphans = child_keys.join(parent_keys, "k", "left_anti")
-    return orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("v")).select(
-        *_report_row("relationships", table, column, F.col("v"))
-    )
+def all_key_checks(tables: Mapping[str, DataFrame] | RawTables, unique: list[tuple[str, str]],
+                   references: list[tuple[str, str, str]]) -> list[DataFrame]:
+    """``key_checks`` for each key column among (table, column) and (child, column, parent)."""
+    columns = dict.fromkeys(column for _, column, *_ in [*unique, *references])
+    return [key_checks(tables, column, [table for table, c in unique if c == column],
+                       [(child, parent) for child, c, parent in references if c == column]) for column in columns]
+
+
+def unique_check(df: DataFrame, table: str, column: str) -> DataFrame:
+    """Rows whose key value, of one column or several, occurs more than once (NULL keys are not counted)."""
+    return key_checks({table: df}, column, [table], [])
 
 
 def raw_table_checks(raw: RawTables) -> DataFrame:
@@ -140,10 +144,7 @@ def raw_table_checks(raw: RawTables) -> DataFrame:
     for table, columns in NOT_NULL.items():
         accepted = {c: v for (t, c), v in ACCEPTED_VALUES.items() if t == table}
         parts.append(single_pass_checks(raw[table], table, columns, accepted))
-    for table, column in UNIQUE:
-        parts.append(unique_check(raw[table], table, column))
-    for table, column, parent, parent_column in RELATIONSHIPS:
-        parts.append(relationship_check(raw[table], table, column, raw[parent], parent_column))
+    parts += all_key_checks(raw, UNIQUE, RELATIONSHIPS)
     return _with_passed(reduce(DataFrame.unionByName, parts))
 
 
@@ -353,9 +354,7 @@ MART_RELATIONSHIPS = [
 def mart_column_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Violations of the column checks above, one row per check; ``tables`` are best read from files."""
     parts = [single_pass_checks(tables[table], table, **checks) for table, checks in MART_VALUES.items()]
-    parts += [unique_check(tables[table], table, column) for table, column in MART_UNIQUE]
-    parts += [relationship_check(tables[table], table, column, tables[parent], column)
-              for table, column, parent in MART_RELATIONSHIPS]
+    parts += all_key_checks(tables, MART_UNIQUE, MART_RELATIONSHIPS)
     return _with_passed(reduce(DataFrame.unionByName, parts))
 
 

@@ -92,3 +92,13 @@ def test_column_checks_find_each_kind_of_fault(spark):
         "not_null": 1, "accepted_values": 1, "positive": 1, "integer": 1}
     assert Q.unique_check(rows, "t", "person, month").first().violations == 2
     assert Q.unique_check(rows, "t", "person").first().violations == 3
+
+
+def test_tables_that_share_a_key_are_checked_by_one_shuffle(spark, capsys):
+    parent = spark.createDataFrame([("a",), ("b",), ("b",), (None,)], "k string")
+    child = spark.createDataFrame([("a",), ("c",), ("c",), (None,)], "k string")
+    checks = Q.key_checks({"parent": parent, "child": child}, "k", ["parent", "child"], [("child", "parent")])
+    checks.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert {(r.check, r.table_name): r.violations for r in checks.collect()} == {
+        ("unique", "parent"): 2, ("unique", "child"): 2, ("relationships", "child"): 2}
