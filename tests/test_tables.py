@@ -59,3 +59,9 @@ def test_appends_at_once_add_each_date_once(spark, out_dir, monkeypatch):
     monkeypatch.setattr(fx, "rates_to_append", interrupted)
     fx.append_rates(spark, fetches(1, 2, 4), out_dir)
     assert sorted(r.rate_date.day for r in fx.read_rates(spark, out_dir).collect()) == [1, 2, 3, 4]
+
+
+def test_versions_are_compressed_with_zstandard(spark, tmp_path):
+    path = T.write_version(spark.range(3), str(tmp_path), "numbers")
+    assert spark.read.parquet(path).count() == 3
+    assert all(f.endswith(".zstd.parquet") for f in spark.read.parquet(path).inputFiles())
